@@ -41,11 +41,11 @@ def weight_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ``report`` (the weight anomaly report). Queries append further CTEs and a SELECT.
 # Name rules apply in ``seq`` order, each gated on the original text, through a
 # recursive CTE over the distinct raw names.
-CLEAN_MISSIONS_SQL = r"""
+_CLEAN_MISSIONS_TEMPLATE = r"""
 WITH RECURSIVE
 target_steps(raw, cur, seq) AS (
     SELECT target_country, target_country, 0
-    FROM (SELECT DISTINCT target_country FROM mission_records WHERE target_country IS NOT NULL)
+    FROM (SELECT DISTINCT target_country FROM {source} WHERE target_country IS NOT NULL)
     UNION ALL
     SELECT s.raw,
            CASE WHEN regexp_matches(s.raw, r.pattern)
@@ -60,7 +60,7 @@ target_map AS (
 ),
 aircraft_steps(raw, cur, seq) AS (
     SELECT aircraft_series, aircraft_series, 0
-    FROM (SELECT DISTINCT aircraft_series FROM mission_records WHERE aircraft_series IS NOT NULL)
+    FROM (SELECT DISTINCT aircraft_series FROM {source} WHERE aircraft_series IS NOT NULL)
     UNION ALL
     SELECT s.raw,
            CASE WHEN regexp_matches(s.raw, r.pattern)
@@ -78,12 +78,12 @@ aircraft_map AS (
 kept AS (
     SELECT m.*,
            CASE WHEN lower(m.target_country) LIKE '%mining%' THEN 'MINING' ELSE 'BOMBING' END AS mtype,
-           CASE WHEN regexp_full_match(m.mission_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           CASE WHEN regexp_full_match(m.mission_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
                      THEN CAST(try_strptime(m.mission_date, '%m/%d/%Y') AS DATE)
-                WHEN regexp_full_match(m.mission_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                WHEN regexp_full_match(m.mission_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                      THEN CAST(try_strptime(m.mission_date, '%Y-%m-%d') AS DATE) END AS parsed_date,
            coalesce(m.country, 'UNKNOWN') AS filled_country
-    FROM mission_records m
+    FROM {source} m
     WHERE m.aircraft_series IS NOT NULL
       AND m.aircraft_series NOT IN ('100 SQ', '35 FG', '43 BG', 'HVY', 'MED', 'LGT', 'BOM', 'BATT', 'UNKNOWN')
       AND NOT (m.high_explosives_weight_tons IS NULL AND m.incendiary_devices_weight_tons IS NULL
@@ -135,6 +135,14 @@ report AS (
 )
 """
 
+
+def clean_missions_sql(source: str = "mission_records") -> str:
+    """The reference cleaning statement over any relation with the mission-record columns."""
+    return _CLEAN_MISSIONS_TEMPLATE.format(source=source)
+
+
+CLEAN_MISSIONS_SQL = clean_missions_sql()
+
 # The clean serving table.
 MISSION_ETL_SQL = CLEAN_MISSIONS_SQL + """
 SELECT mission_id, mission_date, country, target_country, aircraft_series, high_explosives_weight_tons,

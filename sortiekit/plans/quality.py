@@ -186,6 +186,24 @@ def late_keyed_missions(spark: SparkSession, data_dir: str, max_days: int = 180)
     )
 
 
+def daily_keying_counts(spark: SparkSession, data_dir: str, max_days: int = 180) -> DataFrame:
+    """Per UTC keying day: rows keyed, kept by the cleaning, flagged as weight
+    anomalies, and keyed late (as in :func:`late_keyed_missions`). One pass over
+    the rows plus the bounded per-month first keying, broadcast."""
+    rows = _audited(spark, data_dir).withColumn("mission_month", month_bucket("mission_date"))
+    firsts = rows.where(F.col("mission_month").isNotNull()).groupBy("mission_month") \
+        .agg(F.min("entered_at").alias("_first"))
+    joined = rows.join(F.broadcast(firsts), "mission_month", "left")
+    lag_us = F.unix_micros("entered_at") - F.unix_micros("_first")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("entered_at") / F.lit(86_400 * 1_000_000)).cast("int"))
+    return joined.groupBy(day.alias("entry_day")).agg(
+        F.count(F.lit(1)).alias("keyed_rows"),
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.count_if(F.col("is_anomaly")).alias("anomalies"),
+        F.count_if(lag_us > F.lit(max_days * 86_400 * 1_000_000)).alias("late"),
+    )
+
+
 def coordinate_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose target coordinates are half missing or out of range (or NaN)."""
     raw = read_mission_records(spark, data_dir)
@@ -346,6 +364,21 @@ SELECT mission_id, mission_month, entered_at, month_first_entered_at,
 FROM f WHERE epoch_us(entered_at - month_first_entered_at) > 180 * 86400000000
 """
 
+DAILY_KEYING_COUNTS_SQL = CLEAN_MISSIONS_SQL + f""",
+d AS (SELECT mission_id, CAST(entered_at AS TIMESTAMP) AS entered_at,
+             strftime({_PARSE}, '%Y-%m') AS mission_month FROM mission_records),
+f AS (SELECT mission_month, min(entered_at) AS first_at FROM d WHERE mission_month IS NOT NULL
+      GROUP BY mission_month),
+late AS (SELECT CAST(d.entered_at AS DATE) AS day, count(*) AS n FROM d JOIN f USING (mission_month)
+         WHERE epoch_us(d.entered_at - f.first_at) > 180 * 86400000000 GROUP BY day),
+k AS (SELECT CAST(CAST(entered_at AS TIMESTAMP) AS DATE) AS day, count(*) AS kept,
+             count(*) FILTER (WHERE is_anomaly) AS anomalies FROM clean GROUP BY day),
+a AS (SELECT CAST(entered_at AS DATE) AS day, count(*) AS keyed_rows FROM d GROUP BY day)
+SELECT a.day AS entry_day, a.keyed_rows, coalesce(k.kept, 0) AS kept, coalesce(k.anomalies, 0) AS anomalies,
+       coalesce(late.n, 0) AS late
+FROM a LEFT JOIN k USING (day) LEFT JOIN late USING (day)
+"""
+
 COORDINATE_RANGE_CHECK_SQL = """
 SELECT mission_id, target_latitude, target_longitude,
        CASE WHEN (target_latitude IS NULL) <> (target_longitude IS NULL) THEN 'half_missing'
