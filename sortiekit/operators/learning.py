@@ -70,10 +70,9 @@ class BackoffModel:
         cur = df
         for i, (keys, table) in enumerate(self.levels):
             name = f"_p{i}"
-            cur = cur.join(broadcast_if_small(table.withColumnRenamed("_mode", name)),
-                           [cur[k].eqNullSafe(table[k]) for k in keys], "left")
-            for k in keys:
-                cur = cur.drop(table[k])
+            side = table.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], F.col("_mode").alias(name))
+            cond = [cur[k].eqNullSafe(side[f"_k{j}"]) for j, k in enumerate(keys)]
+            cur = cur.join(broadcast_if_small(side), cond, "left").drop(*[f"_k{j}" for j in range(len(keys))])
             pred = F.col(name) if pred is None else F.coalesce(pred, F.col(name))
         cur = cur.withColumn(out, F.coalesce(pred, F.lit(self.fallback)) if pred is not None
                              else F.lit(self.fallback))
@@ -134,10 +133,10 @@ def robust_z(df: DataFrame, group: str, value: str, name: str, accuracy: int = 1
     """Robust z-score of ``value`` within ``group``: distance from the group median
     in units of 1.4826 median absolute deviations (a group with no spread gets 0).
     Medians come from percentile_approx per group, joined back as a small table."""
-    med = df.groupBy(group).agg(F.percentile_approx(value, 0.5, accuracy).alias("_med"))
-    with_med = df.join(broadcast_if_small(med), [df[group].eqNullSafe(med[group])], "left").drop(med[group])
+    med = df.groupBy(F.col(group).alias("_g")).agg(F.percentile_approx(value, 0.5, accuracy).alias("_med"))
+    with_med = df.join(broadcast_if_small(med), df[group].eqNullSafe(med["_g"]), "left").drop("_g")
     dev = with_med.withColumn("_dev", F.abs(F.col(value) - F.col("_med")))
-    mad = dev.groupBy(group).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
-    out = dev.join(broadcast_if_small(mad), [dev[group].eqNullSafe(mad[group])], "left").drop(mad[group])
+    mad = dev.groupBy(F.col(group).alias("_g")).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
+    out = dev.join(broadcast_if_small(mad), dev[group].eqNullSafe(mad["_g"]), "left").drop("_g")
     z = F.when(F.col("_mad") > 0, (F.col(value) - F.col("_med")) / (F.lit(1.4826) * F.col("_mad"))).otherwise(0.0)
     return out.withColumn(name, z).drop("_med", "_dev", "_mad")

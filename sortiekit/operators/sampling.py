@@ -32,10 +32,10 @@ def stratified_sample(df: DataFrame, stratum: str, size: Column, seed: int = 202
     cum = cum.withColumn("_want", size.cast("bigint"))
     cut = cum.where((F.col("_upto") >= F.col("_want")) & (F.col("_upto") - F.col("_n") < F.col("_want"))) \
         .select(stratum, F.col("_b").alias("_cut"), (F.col("_want") - (F.col("_upto") - F.col("_n"))).alias("_need"))
-    tagged = drawn.join(broadcast_if_small(cut), [drawn[stratum].eqNullSafe(cut[stratum])], "inner") \
-        .drop(cut[stratum])
+    cut = cut.withColumnRenamed(stratum, "_stratum")
+    tagged = drawn.join(broadcast_if_small(cut), drawn[stratum].eqNullSafe(cut["_stratum"]), "inner")
     below = tagged.where(F.col("_b") < F.col("_cut"))
     edge = tagged.where(F.col("_b") == F.col("_cut"))
-    rank = Window.partitionBy(stratum).orderBy("_u")
+    rank = Window.partitionBy("_stratum").orderBy("_u")
     edge = edge.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= F.col("_need")).drop("_r")
-    return below.unionByName(edge).drop("_u", "_b", "_cut", "_need")
+    return below.unionByName(edge).select(*[F.col(f"`{c}`") for c in df.columns])
