@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit.functions.dates import parse_mission_date
+from sortiekit.operators.frames import drop_all_missing, drop_blocklisted, drop_missing
 from sortiekit.functions.names import (
     RewriteRule,
     canonical_aircraft,
@@ -116,6 +117,13 @@ def drop_reason(rules: CleaningRules) -> Column:
     )
 
 
+def drop_unusable(df: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The three drops in order: no aircraft, a blocked aircraft entry, no weight at all."""
+    df = drop_missing(df, ["aircraft_series"])
+    df = drop_blocklisted(df, "aircraft_series", rules.blocked_aircraft)
+    return drop_all_missing(df, list(WEIGHTS))
+
+
 def keep_predicate(rules: CleaningRules) -> Column:
     """True for rows the cleaning keeps (aircraft present and not blocked, some weight)."""
     aircraft = F.col("aircraft_series")
@@ -255,7 +263,7 @@ def clean_missions(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     values. All other input columns (theater, unit_id, ...) pass through unchanged.
     Use :func:`clean_table` for the serving-table shape.
     """
-    df = prepare(raw, rules).where(keep_predicate(rules))
+    df = drop_unusable(prepare(raw, rules), rules)
     df = patch_heavy_payloads(df, rules)
     df = backfill_total(df)
     df = df.withColumn("is_anomaly", mismatch_predicate())
