@@ -254,7 +254,7 @@ def canonicalize_names(df: DataFrame, rules: CleaningRules, lookup: bool = True)
     return out
 
 
-def clean_missions(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+def clean_missions(raw: DataFrame, rules: CleaningRules, names: bool = True) -> DataFrame:
     """The whole cleaning chain over raw mission rows.
 
     Returns the kept rows with the clean columns plus working columns every
@@ -262,11 +262,17 @@ def clean_missions(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     ``component_sum``, ``patched``, ``backfilled`` and the pre-patch / pre-backfill
     values. All other input columns (theater, unit_id, ...) pass through unchanged.
     Use :func:`clean_table` for the serving-table shape.
+
+    With ``names=False`` the canonical ``target_country`` and ``aircraft_series``
+    columns are left out (and their lookup is never built), for work that only
+    needs countries, dates, weights or the raw names.
     """
     df = drop_unusable(prepare(raw, rules), rules)
     df = patch_heavy_payloads(df, rules)
     df = backfill_total(df)
     df = df.withColumn("is_anomaly", mismatch_predicate())
+    if not names:
+        return df.drop("target_country", "aircraft_series")
     return canonicalize_names(df, rules)
 
 

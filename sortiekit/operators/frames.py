@@ -49,8 +49,12 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
+    """Drop rows with a null in any of ``cols`` (written as ``IS NOT NULL`` tests,
+    which reach the Parquet scan as pushed filters)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def drop_blocklisted(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
@@ -62,7 +66,10 @@ def drop_blocklisted(df: DataFrame, col: str, values: Sequence[str]) -> DataFram
 
 def drop_all_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows where every one of ``cols`` is null (zero counts as present)."""
-    return df.dropna(how="all", subset=list(cols))
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def patch_rows(df: DataFrame, patches: Sequence[tuple[Column, Mapping[str, object]]]) -> DataFrame:

@@ -20,7 +20,7 @@ from sortiekit.sources.tables import read_mission_records
 def unit_joint_operation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units linked when they struck the same city on the same day, grouped into
     connected components; each unit with its group's smallest unit id and size."""
-    rows = enriched_missions(spark, data_dir).where(
+    rows = enriched_missions(spark, data_dir, names=False).where(
         F.col("mission_date").isNotNull() & F.col("unit_id").isNotNull() & F.col("target_city").isNotNull())
     comps = connected_members(rows.select("unit_id", "mission_date", "target_city"), "unit_id",
                               ["mission_date", "target_city"])
@@ -31,7 +31,7 @@ def unit_joint_operation_groups(spark: SparkSession, data_dir: str) -> DataFrame
 def unit_campaign_sessions(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Each unit's missions split into campaigns separated by more than
     ``max_gap_days`` days without a mission."""
-    rows = enriched_missions(spark, data_dir).where(
+    rows = enriched_missions(spark, data_dir, names=False).where(
         F.col("mission_date").isNotNull() & F.col("unit_id").isNotNull())
     daily = rows.groupBy("unit_id", "mission_date").agg(
         F.count(F.lit(1)).alias("_missions"), exact_sum(TOTAL).alias("_tons"))
@@ -59,7 +59,7 @@ def target_location_clusters(spark: SparkSession, data_dir: str, k: int = 12) ->
 def approx_tonnage_quantiles_by_year(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of mission tonnage per year
     (rank error about 1 / ``accuracy`` of the year's rows), exact row counts."""
-    df = enriched_missions(spark, data_dir).where(F.col("mission_date").isNotNull())
+    df = enriched_missions(spark, data_dir, names=False).where(F.col("mission_date").isNotNull())
     q = F.percentile_approx(TOTAL, [0.5, 0.9, 0.99], accuracy)
     g = df.groupBy(F.year("mission_date").cast("bigint").alias("mission_year")).agg(
         F.count(F.lit(1)).alias("missions"), q.alias("_q"))

@@ -51,7 +51,7 @@ def run_mission_etl(spark: SparkSession, raw_path: str, rules_path: str, report_
 def anomaly_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight anomaly report as the CSV text a reviewer opens, one row per
     line: header first, then rows by date (nulls last) and mission id."""
-    report = anomaly_report(enriched_missions(spark, data_dir))
+    report = anomaly_report(enriched_missions(spark, data_dir, names=False))
     return csv_lines(report, report_order(report, "mission_date", "Mission ID"))
 
 

@@ -18,10 +18,11 @@ def cleaning_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
     return CleaningRules.from_table(read_name_rules(spark, data_dir))
 
 
-def enriched_missions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_missions(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
     """Kept mission rows with clean values, the raw columns of their input row and
-    the reconciliation working columns (see ``clean_missions``)."""
-    return clean_missions(read_mission_records(spark, data_dir), cleaning_rules(spark, data_dir))
+    the reconciliation working columns (see ``clean_missions``). ``names=False``
+    skips the canonical target and aircraft names for work that does not use them."""
+    return clean_missions(read_mission_records(spark, data_dir), cleaning_rules(spark, data_dir), names)
 
 
 def clean_missions_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def clean_missions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose component sum disagrees with the recorded total, as the report
     holds them: filled country, raw target and aircraft names, key ``Mission ID``."""
-    return anomaly_report(enriched_missions(spark, data_dir))
+    return anomaly_report(enriched_missions(spark, data_dir, names=False))
 
 
 # Reference statement of the cleaning in DuckDB SQL, over the tables registered as

@@ -39,7 +39,7 @@ def _held_out() -> F.Column:
 def verdict_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reported mission id: the evidence of its most recently keyed
     flagged row (a partial-aggregated ``max`` by keying time)."""
-    flagged = enriched_missions(spark, data_dir).where(F.col("is_anomaly"))
+    flagged = enriched_missions(spark, data_dir, names=False).where(F.col("is_anomaly"))
     null_parts = sum(F.col(c).isNull().cast("int") for c in (HE, INC, FRAG))
     feats = anomaly_features(F.col("component_sum"), F.col(TOTAL), null_parts)
     rows = flagged.select("mission_id", "entered_at", *[v.alias(k) for k, v in feats.items()])

@@ -65,7 +65,7 @@ def aircraft_name_canonicalization(spark: SparkSession, data_dir: str) -> DataFr
 
 def heavy_payload_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows changed by the fixed 1945 single-aircraft payload corrections."""
-    df = enriched_missions(spark, data_dir).where(F.col("patched"))
+    df = enriched_missions(spark, data_dir, names=False).where(F.col("patched"))
     return df.select(
         "mission_id", "mission_date",
         F.col("he_before"), F.col("total_before"),
@@ -75,7 +75,7 @@ def heavy_payload_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows whose missing or zero total is replaced by the component sum."""
-    df = enriched_missions(spark, data_dir).where(F.col("backfilled"))
+    df = enriched_missions(spark, data_dir, names=False).where(F.col("backfilled"))
     return df.select(
         "mission_id", F.col("total_before_backfill").alias("total_before"),
         "component_sum", F.col(TOTAL).alias("total_after"),
@@ -93,7 +93,7 @@ def _exact_component_sum():
 def float_rounding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows flagged only through binary floating-point error: in exact
     decimals the component sum and the total round to the same cents."""
-    df = enriched_missions(spark, data_dir).where(F.col("is_anomaly"))
+    df = enriched_missions(spark, data_dir, names=False).where(F.col("is_anomaly"))
     exact = _exact_component_sum()
     df = df.withColumn("_exact", exact).where(
         F.round(F.col("_exact"), 2) == F.round(exact_tons(TOTAL), 2))
@@ -104,7 +104,7 @@ def pounds_for_tons_candidates(spark: SparkSession, data_dir: str, factor: float
                                tolerance: float = 1.0) -> DataFrame:
     """Report rows whose component sum is about ``factor`` times the total, as when
     components were keyed in pounds, with the total that would fit."""
-    df = enriched_missions(spark, data_dir).where(F.col("is_anomaly"))
+    df = enriched_missions(spark, data_dir, names=False).where(F.col("is_anomaly"))
     s, t = F.col("component_sum"), F.col(TOTAL)
     df = df.where((t > 0) & (s >= t * (factor - tolerance)) & (s <= t * (factor + tolerance)))
     return df.select("mission_id", "component_sum", TOTAL, (s / t).alias("ratio"),
@@ -113,7 +113,7 @@ def pounds_for_tons_candidates(spark: SparkSession, data_dir: str, factor: float
 
 def identical_except_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of report rows identical in every field but the mission id."""
-    report = anomaly_report(enriched_missions(spark, data_dir)).withColumnRenamed("Mission ID", "mission_id")
+    report = anomaly_report(enriched_missions(spark, data_dir, names=False)).withColumnRenamed("Mission ID", "mission_id")
     return identical_except(report, "mission_id", list(CLEAN_COLUMNS[1:]))
 
 

@@ -24,8 +24,8 @@ from sortiekit.operators.tonnage import (
 from sortiekit.plans.missions import enriched_missions
 
 
-def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched_missions(spark, data_dir).where(F.col("mission_date").isNotNull())
+def _dated(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
+    return enriched_missions(spark, data_dir, names).where(F.col("mission_date").isNotNull())
 
 
 def _month(df: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def japan_incendiary_share_1945(spark: SparkSession, data_dir: str, country: str
 
 def usa_cumulative_tonnage(spark: SparkSession, data_dir: str, country: str = "USA") -> DataFrame:
     """Monthly tonnage of one attacking country and its running total over months."""
-    df = _dated(spark, data_dir).where(F.col("country") == country)
+    df = _dated(spark, data_dir, names=False).where(F.col("country") == country)
     g = grouped_tonnage(_month(df), ["mission_month"], {"tons": TOTAL}, count_as=None)
     g = running_total(g, [], "mission_month", "tons", "cumulative")
     return g.select(
@@ -130,7 +130,7 @@ def top_targets_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 def monthly_component_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly missions and tonnage by ordnance component over all dated missions."""
-    g = grouped_tonnage(_month(_dated(spark, data_dir)), ["mission_month"],
+    g = grouped_tonnage(_month(_dated(spark, data_dir, names=False)), ["mission_month"],
                         {"he_tons": HE, "incendiary_tons": INC, "fragmentation_tons": FRAG,
                          "total_tons": TOTAL})
     return round_columns(g, ["he_tons", "incendiary_tons", "fragmentation_tons", "total_tons"]) \
@@ -139,7 +139,7 @@ def monthly_component_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_tonnage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly tonnage and its running total for every attacking country."""
-    g = grouped_tonnage(_month(_dated(spark, data_dir)), ["country", "mission_month"],
+    g = grouped_tonnage(_month(_dated(spark, data_dir, names=False)), ["country", "mission_month"],
                         {"tons": TOTAL}, count_as=None)
     g = running_total(g, ["country"], "mission_month", "tons", "cumulative")
     return g.select(
@@ -171,7 +171,7 @@ def incendiary_share_by_target_year(spark: SparkSession, data_dir: str) -> DataF
 def anomaly_rate_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of clean missions flagged as weight anomalies, per country and year
     (year null for undated rows)."""
-    df = _year(enriched_missions(spark, data_dir))
+    df = _year(enriched_missions(spark, data_dir, names=False))
     g = df.groupBy("country", "mission_year").agg(
         F.count(F.lit(1)).alias("missions"),
         F.count_if(F.col("is_anomaly")).alias("anomalies"),
@@ -192,7 +192,7 @@ def aircraft_yearly_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theater_monthly_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly missions, tonnage and incendiary tonnage per theater of operations."""
-    g = grouped_tonnage(_month(_dated(spark, data_dir)), ["theater", "mission_month"],
+    g = grouped_tonnage(_month(_dated(spark, data_dir, names=False)), ["theater", "mission_month"],
                         {"tons": TOTAL, "incendiary_tons": INC})
     return round_columns(g, ["tons", "incendiary_tons"]).orderBy("theater", "mission_month")
 
@@ -200,7 +200,7 @@ def theater_monthly_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_tonnage_change_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change in tonnage for each attacking country. The previous
     year must be the calendar year just before, not merely the last active one."""
-    g = grouped_tonnage(_year(_dated(spark, data_dir)), ["country", "mission_year"], {"tons": TOTAL},
+    g = grouped_tonnage(_year(_dated(spark, data_dir, names=False)), ["country", "mission_year"], {"tons": TOTAL},
                         count_as=None)
     w = Window.partitionBy("country").orderBy("mission_year")
     prev_year = F.lag("mission_year").over(w)
@@ -217,7 +217,7 @@ def yearly_tonnage_change_by_country(spark: SparkSession, data_dir: str) -> Data
 def monthly_tonnage_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month trailing average of monthly tonnage per attacking country; months
     without rows are left out of the window, not counted as zero."""
-    df = _dated(spark, data_dir)
+    df = _dated(spark, data_dir, names=False)
     df = df.withColumns({
         "mission_month": month_bucket("mission_date"),
         "month_index": F.year("mission_date") * 12 + F.month("mission_date"),
@@ -236,7 +236,7 @@ def monthly_tonnage_moving_average(spark: SparkSession, data_dir: str) -> DataFr
 def unit_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly missions, aircraft and tonnage per unit (raw unit designation, null
     as its own group). Partial aggregation keeps the few very busy units cheap."""
-    g = grouped_tonnage(_month(_dated(spark, data_dir)), ["unit_id", "mission_month"],
+    g = grouped_tonnage(_month(_dated(spark, data_dir, names=False)), ["unit_id", "mission_month"],
                         {"tons": TOTAL},
                         extra={"aircraft": F.sum(F.col("attacking_aircraft").cast("bigint"))})
     return g.select("unit_id", "mission_month", "missions", "aircraft",
@@ -245,7 +245,7 @@ def unit_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_target_cities(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` target cities that received the most tonnage overall."""
-    df = _dated(spark, data_dir).where(F.col("target_city").isNotNull())
+    df = _dated(spark, data_dir, names=False).where(F.col("target_city").isNotNull())
     g = grouped_tonnage(df, ["target_city"], {"tons": TOTAL})
     top = top_overall(g, "tons", "target_city", n)
     w = Window.orderBy(F.col("tons").desc_nulls_last(), F.col("target_city").asc_nulls_last())
@@ -278,7 +278,7 @@ def target_first_last_strike(spark: SparkSession, data_dir: str) -> DataFrame:
 def undated_tonnage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tonnage of clean missions with no valid date, per country, and its share of the
     country's whole tonnage. One pass: dated and undated sums side by side."""
-    df = enriched_missions(spark, data_dir)
+    df = enriched_missions(spark, data_dir, names=False)
     undated = F.col("mission_date").isNull()
     g = df.groupBy("country").agg(
         F.count_if(undated).alias("missions"),

@@ -33,7 +33,7 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def _report_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly_report(enriched_missions(spark, data_dir)) \
+    return anomaly_report(enriched_missions(spark, data_dir, names=False)) \
         .select(F.col("Mission ID").alias("mission_id")).distinct()
 
 
@@ -86,7 +86,7 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows per mission month still waiting for a decided review."""
-    report = anomaly_report(enriched_missions(spark, data_dir))
+    report = anomaly_report(enriched_missions(spark, data_dir, names=False))
     decided = read_anomaly_reviews(spark, data_dir).where(F.col("verdict").isNotNull()) \
         .select(F.col("mission_id").alias("Mission ID")).distinct().withColumn("_decided", F.lit(True))
     joined = report.join(broadcast_if_small(decided, MAX_BROADCAST_REVIEWS), "Mission ID", "left")
@@ -123,7 +123,7 @@ def verdict_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     missions (a mission reported under several countries counts once for each)."""
     status = reviewed_anomaly_status(spark, data_dir).where(F.col("reviews") >= 1) \
         .select("mission_id", "verdict")
-    countries = anomaly_report(enriched_missions(spark, data_dir)) \
+    countries = anomaly_report(enriched_missions(spark, data_dir, names=False)) \
         .select(F.col("Mission ID").alias("mission_id"), "country").distinct()
     pairs = status.join(countries, "mission_id")
     g = pairs.groupBy("country", "verdict").agg(F.count_distinct("mission_id").alias("missions"))
