@@ -132,6 +132,19 @@ def verdict_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         "country", "verdict", "missions", (F.col("missions") / F.col("_reviewed")).alias("share"))
 
 
+def run_review_corrections(spark: SparkSession, data_dir: str, target) -> DataFrame:
+    """Write the clean table with reviewers' corrections applied to ``target`` (a
+    ``ServingTarget``), checking the target first. Corrections are applied to the
+    clean totals, never to an already corrected table, so re-applying the same
+    reviews writes the same table."""
+    from sortiekit.sources.sinks import replace_table
+
+    target.validate()
+    corrected = apply_review_corrections(spark, data_dir)
+    replace_table(corrected, target)
+    return corrected
+
+
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL.
 # ---------------------------------------------------------------------------

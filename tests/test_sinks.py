@@ -79,3 +79,23 @@ def test_corrections_apply_idempotently(spark, sf0001):
     once = reviews.apply_review_corrections(spark, sf0001)
     assert once.where(F.col("corrected")).count() > 0
     assert once.where(~F.col("corrected") & (F.col("total_weight_tons") != F.col("original_total"))).count() == 0
+
+
+def test_export_merge_job_is_repeatable(spark, sf0001, scratch):
+    from sortiekit.plans import exports
+
+    target = ServingTarget("parquet", os.path.join(scratch, "merged"))
+    exports.run_mission_export_upsert(spark, sf0001, target)
+    first = sorted(map(tuple, scan_table(spark, target).collect()), key=repr)
+    exports.run_mission_export_upsert(spark, sf0001, target)
+    assert sorted(map(tuple, scan_table(spark, target).collect()), key=repr) == first
+
+
+def test_corrections_job_is_repeatable(spark, sf0001, scratch):
+    from sortiekit.plans import reviews
+
+    target = ServingTarget("parquet", os.path.join(scratch, "corrected"))
+    reviews.run_review_corrections(spark, sf0001, target)
+    first = sorted(map(tuple, scan_table(spark, target).collect()), key=repr)
+    reviews.run_review_corrections(spark, sf0001, target)
+    assert sorted(map(tuple, scan_table(spark, target).collect()), key=repr) == first
