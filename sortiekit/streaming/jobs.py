@@ -34,13 +34,17 @@ def mission_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def clean_rows(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+def clean_rows(rows: DataFrame, rules: CleaningRules, names: str = "inline") -> DataFrame:
     """Row-by-row cleaning, usable on a stream: every step is a narrow projection
-    or filter, and names are rewritten inline (no lookup table over the stream)."""
+    or filter. ``names`` is ``inline`` (rules per row, works on a stream),
+    ``lookup`` (rules once per distinct name; static data such as a micro-batch)
+    or ``none`` (canonical names left out)."""
     df = prepare(rows, rules).where(keep_predicate(rules))
     df = backfill_total(patch_heavy_payloads(df, rules))
     df = df.withColumn("is_anomaly", mismatch_predicate())
-    return canonicalize_names(df, rules, lookup=False)
+    if names == "none":
+        return df.drop("target_country", "aircraft_series")
+    return canonicalize_names(df, rules, lookup=(names == "lookup"))
 
 
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
@@ -57,7 +61,7 @@ MONTHLY_COLUMNS = ("mission_month", "missions", "he_tons", "incendiary_tons", "f
 
 def monthly_tonnage_state(stream: DataFrame, rules: CleaningRules) -> DataFrame:
     """Running monthly count and exact sums of cleaned dated rows (stateful)."""
-    dated = clean_rows(stream, rules).where(F.col("mission_date").isNotNull())
+    dated = clean_rows(stream, rules, names="none").where(F.col("mission_date").isNotNull())
     return dated.groupBy(month_bucket("mission_date").alias("mission_month")).agg(
         F.count(F.lit(1)).alias("missions"),
         exact_sum(HE).alias("he_tons"), exact_sum(INC).alias("incendiary_tons"),
@@ -92,7 +96,7 @@ def latest_version_state(stream: DataFrame) -> DataFrame:
 def upsert_batch(latest: DataFrame, rules: CleaningRules, batch_id: int) -> DataFrame:
     """Cleaned rows for the ids updated in one micro-batch, with a tombstone
     (``present`` false) for ids whose latest version the cleaning drops."""
-    cleaned = clean_rows(latest, rules).select(*CLEAN_COLUMNS).withColumn("present", F.lit(True))
+    cleaned = clean_rows(latest, rules, names="lookup").select(*CLEAN_COLUMNS).withColumn("present", F.lit(True))
     ids = latest.select("mission_id").distinct()
     out = ids.join(cleaned, "mission_id", "left")
     return out.select(*CLEAN_COLUMNS, F.coalesce("present", F.lit(False)).alias("present"),
@@ -130,7 +134,7 @@ ALERT_COLUMNS = ("mission_id", "entered_at", "target_country", "aircraft_series"
 def alert_state(stream: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per mission id, the flagged row with the smallest ``entered_at`` (ties by
     every raw column, nulls first), kept in streaming state."""
-    flagged = clean_rows(stream, rules).where(F.col("is_anomaly"))
+    flagged = clean_rows(stream, rules, names="none").where(F.col("is_anomaly"))
     raw_cols = [F.col(f"raw_{c}") if c in ("mission_date", "target_country", "aircraft_series") else F.col(c)
                 for c in RAW_COLUMNS if c != "entered_at"]
     key = F.struct(F.col("entered_at"), *raw_cols, F.col("raw_target_country").alias("_target"),
@@ -170,7 +174,7 @@ def daily_tonnage_windows(stream: DataFrame, rules: CleaningRules, watermark: st
     """Event-time daily tonnage by keying day (``entered_at``). Rows keyed more
     than ``watermark`` behind the latest keying seen are dropped, and a day is
     emitted once the watermark passes its end."""
-    rows = clean_rows(stream, rules).withWatermark("entered_at", watermark)
+    rows = clean_rows(stream, rules, names="none").withWatermark("entered_at", watermark)
     g = rows.groupBy(F.window("entered_at", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("missions"), F.count_if(F.col("is_anomaly")).alias("anomalies"),
         exact_sum(TOTAL).alias("tons"))
