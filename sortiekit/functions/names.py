@@ -14,6 +14,7 @@ runs inside generated code.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -121,6 +122,4 @@ def normalize_header_name(raw: Column | str) -> Column:
 
 def normalize_header_text(raw: str) -> str:
     """Driver-side twin of :func:`normalize_header_name` for a schema's column names."""
-    import re
-
     return re.sub(r"[^\w\s]", "", raw.strip().lower().replace(" ", "_"))

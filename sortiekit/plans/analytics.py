@@ -3,8 +3,7 @@ approximate statistics and audit sampling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sortiekit.functions.numeric import TOTAL, round_half_up
 from sortiekit.operators.cleaning import CLEAN_COLUMNS
@@ -13,7 +12,7 @@ from sortiekit.operators.graph import connected_members
 from sortiekit.operators.sampling import stratified_sample
 from sortiekit.operators.sessions import gap_sessions
 from sortiekit.operators.tonnage import exact_sum
-from sortiekit.plans.missions import enriched_missions
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
 from sortiekit.sources.tables import read_mission_records
 
 
@@ -98,7 +97,6 @@ def audit_sample_by_country(spark: SparkSession, data_dir: str, share: int = 100
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL  # noqa: E402
 
 UNIT_CAMPAIGN_SESSIONS_SQL = CLEAN_MISSIONS_SQL + """,
 daily AS (SELECT unit_id, mission_date, count(*) AS n, sum(CAST(total_weight_tons AS DECIMAL(28,6))) AS tons

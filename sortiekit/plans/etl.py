@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sortiekit.operators.cleaning import CleaningRules, anomaly_report, clean_missions, clean_table
-from sortiekit.plans.missions import enriched_missions
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, MISSION_ETL_SQL, enriched_missions
 from sortiekit.session import scratch_path
 from sortiekit.sources.sinks import (
     ServingTarget,
@@ -68,7 +68,6 @@ def serving_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, MISSION_ETL_SQL  # noqa: E402
 
 
 def _text_sql(col: str) -> str:

@@ -9,7 +9,7 @@ accuracy measures generalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortiekit.functions.numeric import FRAG, HE, INC, TOTAL
@@ -18,6 +18,7 @@ from sortiekit.operators.learning import (
     VERDICT_FEATURES,
     accuracy,
     anomaly_features,
+    fit_backoff,
     predict_verdicts,
     robust_z,
     select_backoff,
@@ -117,8 +118,6 @@ def target_imputation_scores(spark: SparkSession, data_dir: str) -> tuple[float,
     model = _target_model(rows)
     held = rows.where(F.col("target_country").isNotNull() & _held_out())
     train = rows.where(F.col("target_country").isNotNull() & ~_held_out())
-    from sortiekit.operators.learning import fit_backoff
-
     base = fit_backoff(train, [["theater"]], "target_country", min_support=1)
     return (accuracy(model.predict(held, "_p"), "target_country", "_p"),
             accuracy(base.predict(held, "_p"), "target_country", "_p"))
@@ -226,8 +225,6 @@ def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
     scored = pairs.withColumns({"load_similarity": load_sim, "name_similarity": name_sim})
     scored = scored.withColumn("score", 0.5 * F.col("name_similarity") + 0.3 * F.col("unit_similarity")
                                + 0.2 * F.col("load_similarity"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("cleaned_series").orderBy(F.col("score").desc(), "suggested_series")
     best = scored.withColumn("suggestion_rank", F.row_number().over(w)).where(F.col("suggestion_rank") <= top)
     raw = unknown_rows.groupBy(F.col("raw_aircraft_series").alias("raw_aircraft_series"),

@@ -3,12 +3,11 @@ patched, backfilled, dropped and flagged, and what looks wrong in the raw rows."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sortiekit.functions.dates import month_bucket, parse_mission_date
 from sortiekit.functions.names import canonical_aircraft, canonical_target, classify_mission_type
-from sortiekit.functions.numeric import COMPONENTS, FRAG, HE, INC, TOTAL, exact_tons, round_half_up
+from sortiekit.functions.numeric import COMPONENTS, HE, TOTAL, exact_tons, round_half_up
 from sortiekit.operators.cleaning import (
     BLOCKLISTED,
     CLEAN_COLUMNS,
@@ -25,7 +24,7 @@ from sortiekit.operators.dedup import identical_except, latest_per_key, repeated
 from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.operators.ordering import with_global_position
 from sortiekit.operators.tonnage import grouped_tonnage
-from sortiekit.plans.missions import cleaning_rules, enriched_missions
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, cleaning_rules, enriched_missions
 from sortiekit.sources.tables import read_aircraft_types, read_mission_records
 
 
@@ -240,7 +239,6 @@ def unknown_aircraft_series(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL  # noqa: E402
 
 _PARSE = ("CASE WHEN regexp_full_match(mission_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
           "THEN CAST(try_strptime(mission_date, '%m/%d/%Y') AS DATE) "

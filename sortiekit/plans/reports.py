@@ -7,8 +7,7 @@ most a window over the already grouped rows, and rounding at the very end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sortiekit.functions.dates import month_bucket, year_of, year_range_predicate
 from sortiekit.functions.numeric import FRAG, HE, INC, TOTAL, round_half_up, round_ratio_half_up
@@ -21,7 +20,7 @@ from sortiekit.operators.tonnage import (
     top_overall,
     top_per_group,
 )
-from sortiekit.plans.missions import enriched_missions
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
 
 
 def _dated(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
@@ -295,7 +294,6 @@ def undated_tonnage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference statements in DuckDB SQL (tables registered as views under their
 # names). Each states what its report returns, independently of the Spark plan.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL  # noqa: E402
 
 
 def _ratio_sql(num: str, den: str, multiplier: int = 1) -> str:

@@ -8,14 +8,14 @@ only ever streamed past them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sortiekit.functions.dates import month_bucket
 from sortiekit.functions.numeric import TOTAL
 from sortiekit.operators.cleaning import CLEAN_COLUMNS, anomaly_report
 from sortiekit.operators.joins import broadcast_if_small
-from sortiekit.plans.missions import enriched_missions
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
+from sortiekit.sources.sinks import replace_table
 from sortiekit.sources.tables import read_anomaly_reviews, read_mission_records
 
 # Largest review-derived table (rows) broadcast against mission rows.
@@ -137,7 +137,6 @@ def run_review_corrections(spark: SparkSession, data_dir: str, target) -> DataFr
     ``ServingTarget``), checking the target first. Corrections are applied to the
     clean totals, never to an already corrected table, so re-applying the same
     reviews writes the same table."""
-    from sortiekit.sources.sinks import replace_table
 
     target.validate()
     corrected = apply_review_corrections(spark, data_dir)
@@ -148,7 +147,6 @@ def run_review_corrections(spark: SparkSession, data_dir: str, target) -> DataFr
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL  # noqa: E402
 
 _LATEST = """latest AS (SELECT mission_id, reviews, verdict, reviewer, CAST(reviewed_at AS TIMESTAMP) AS reviewed_at,
       corrected_total_tons FROM (

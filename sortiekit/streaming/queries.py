@@ -8,9 +8,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortiekit.plans.missions import cleaning_rules
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, clean_missions_sql, cleaning_rules
 from sortiekit.session import scratch_path
 from sortiekit.streaming import jobs
+from sortiekit.plans.quality import LATEST_MISSION_VERSIONS_SQL
+from sortiekit.plans.reports import MONTHLY_COMPONENT_TONNAGE_SQL
 
 
 def mission_table_stream_path(data_dir: str) -> str:
@@ -58,9 +60,6 @@ def watermarked_daily_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL for the final state of each stream.
 # ---------------------------------------------------------------------------
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, clean_missions_sql  # noqa: E402
-from sortiekit.plans.quality import LATEST_MISSION_VERSIONS_SQL  # noqa: E402
-from sortiekit.plans.reports import MONTHLY_COMPONENT_TONNAGE_SQL  # noqa: E402
 
 STREAMING_MONTHLY_TONNAGE_SQL = MONTHLY_COMPONENT_TONNAGE_SQL
 

@@ -96,6 +96,7 @@ def test_exact_ratio_rounding(spark):
 
 
 def test_csv_fields(spark):
+    # Made-up CSV lines for the test: plain, short, long, missing-value tokens, quoted commas and quotes.
     lines = ['1,a,1.5,q', '2,b', '3,c,2.5,q,EXTRA', '4,NA,NaN,q', '5,"e,f",3.5,q', '6,"say ""hi""",1,x', '']
     df = one_col(spark, lines).select(
         "v", field_count("v").alias("n"),
