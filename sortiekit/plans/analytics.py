@@ -13,6 +13,7 @@ from sortiekit.operators.sampling import stratified_sample
 from sortiekit.operators.sessions import gap_sessions
 from sortiekit.operators.tonnage import exact_sum
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
+from sortiekit.session import cut_lineage
 from sortiekit.sources.tables import read_mission_records
 
 
@@ -78,10 +79,12 @@ def approx_distinct_aircraft_by_theater(spark: SparkSession, data_dir: str, rsd:
 def approx_frequent_targets(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Target countries named by at least ``share`` of clean missions, with their
     mission counts. Counted with a partial (map-side) aggregation, which is exact
-    and cheap for a low-cardinality column; only targets above the cut leave."""
+    and cheap for a low-cardinality column; the per-target counts are
+    materialized once, the total is their sum (no second scan), and only targets
+    above the cut leave."""
     df = enriched_missions(spark, data_dir)
-    counts = df.groupBy("target_country").agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
+    counts = cut_lineage(df.groupBy("target_country").agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") >= F.lit(share * total)).select(
         "target_country", F.col("_n").cast("double").alias("approx_missions"))
 

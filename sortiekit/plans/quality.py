@@ -128,7 +128,7 @@ def latest_mission_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_mission_records(spark, data_dir), "mission_id", "entered_at")
 
 
-def _audited(spark: SparkSession, data_dir: str) -> DataFrame:
+def audited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its drop reason and, for kept rows, the anomaly flag."""
     rules = cleaning_rules(spark, data_dir)
     df = prepare(read_mission_records(spark, data_dir), rules).withColumn("reason", drop_reason(rules))
@@ -140,7 +140,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row counting what the cleaning read, dropped by each rule, kept and
     flagged; a dropped row counts under the first rule it fails. One scan."""
     reason = F.col("reason")
-    return _audited(spark, data_dir).agg(
+    return audited_rows(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(reason == MISSING_AIRCRAFT).alias("missing_aircraft"),
         F.count_if(reason == BLOCKLISTED).alias("blocklisted"),
@@ -189,7 +189,7 @@ def daily_keying_counts(spark: SparkSession, data_dir: str, max_days: int = 180)
     """Per UTC keying day: rows keyed, kept by the cleaning, flagged as weight
     anomalies, and keyed late (as in :func:`late_keyed_missions`). One pass over
     the rows plus the bounded per-month first keying, broadcast."""
-    rows = _audited(spark, data_dir).withColumn("mission_month", month_bucket("mission_date"))
+    rows = audited_rows(spark, data_dir).withColumn("mission_month", month_bucket("mission_date"))
     firsts = rows.where(F.col("mission_month").isNotNull()).groupBy("mission_month") \
         .agg(F.min("entered_at").alias("_first"))
     joined = rows.join(F.broadcast(firsts), "mission_month", "left")

@@ -21,6 +21,7 @@ from sortiekit.operators.tonnage import (
     top_per_group,
 )
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
+from sortiekit.session import cut_lineage
 
 
 def _dated(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
@@ -111,10 +112,13 @@ def top_targets_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     """Yearly tonnage and within-year rank of the ``n`` targets with the largest
     overall tonnage (the table behind a ranking chart).
 
-    The chosen targets are a top-``n`` list, so joining them back is a broadcast of
-    at most ``n`` rows; the join is null-safe because a null target is a value.
+    The yearly sums (one row per year and target) are materialized once, so the
+    mission table is scanned once for both the overall ranking and the yearly
+    rows. The chosen targets are a top-``n`` list, so joining them back is a
+    broadcast of at most ``n`` rows; the join is null-safe because a null target
+    is a value.
     """
-    yearly = _yearly_target_sums(spark, data_dir)
+    yearly = cut_lineage(_yearly_target_sums(spark, data_dir))
     overall = yearly.groupBy("target_country").agg(F.sum("tons").alias("overall"))
     chosen = top_overall(overall, "overall", "target_country", n).select(
         F.col("target_country").alias("chosen_target"))

@@ -15,6 +15,8 @@ from sortiekit.functions.numeric import TOTAL
 from sortiekit.operators.cleaning import CLEAN_COLUMNS, anomaly_report
 from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
+from sortiekit.plans.quality import audited_rows
+from sortiekit.session import cut_lineage
 from sortiekit.sources.sinks import replace_table
 from sortiekit.sources.tables import read_anomaly_reviews, read_mission_records
 
@@ -101,33 +103,36 @@ def review_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews pointing at no mission (``unknown_mission``) or at a mission the report
-    never flagged (``not_reported``). Known ids are found by streaming the mission
-    id column past the (broadcast) reviewed ids."""
+    never flagged (``not_reported``).
+
+    One pass over the mission rows: every row carries its drop reason and anomaly
+    flag, rows of reviewed ids are kept by streaming them past the (broadcast)
+    reviewed ids, and per id we learn whether it exists and whether any kept row
+    was flagged."""
     reviews = read_anomaly_reviews(spark, data_dir).select("review_id", "mission_id")
     reviewed_ids = reviews.select("mission_id").distinct()
-    known = read_mission_records(spark, data_dir).select("mission_id") \
-        .join(broadcast_if_small(reviewed_ids, MAX_BROADCAST_REVIEWS), "mission_id", "left_semi") \
-        .distinct().withColumn("_known", F.lit(True))
-    reported = _report_ids(spark, data_dir) \
+    flags = audited_rows(spark, data_dir).select("mission_id", "is_anomaly") \
         .join(broadcast_if_small(reviewed_ids, MAX_BROADCAST_REVIEWS), "mission_id", "left_semi") \
-        .withColumn("_reported", F.lit(True))
-    out = reviews.join(known, "mission_id", "left").join(reported, "mission_id", "left")
-    problem = F.when(F.col("_known").isNull(), F.lit("unknown_mission")) \
-        .when(F.col("_reported").isNull(), F.lit("not_reported"))
+        .groupBy("mission_id").agg(F.max(F.col("is_anomaly").cast("int")).alias("_reported"))
+    out = reviews.join(flags, "mission_id", "left")
+    problem = F.when(F.col("_reported").isNull(), F.lit("unknown_mission")) \
+        .when(F.col("_reported") == 0, F.lit("not_reported"))
     return out.select("review_id", "mission_id", problem.alias("problem")) \
         .where(F.col("problem").isNotNull())
 
 
 def verdict_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of latest verdicts per attacking country, over reviewed reported
-    missions (a mission reported under several countries counts once for each)."""
-    status = reviewed_anomaly_status(spark, data_dir).where(F.col("reviews") >= 1) \
-        .select("mission_id", "verdict")
-    countries = anomaly_report(enriched_missions(spark, data_dir, names=False)) \
-        .select(F.col("Mission ID").alias("mission_id"), "country").distinct()
-    pairs = status.join(countries, "mission_id")
-    g = pairs.groupBy("country", "verdict").agg(F.count_distinct("mission_id").alias("missions"))
-    per_country = pairs.groupBy("country").agg(F.count_distinct("mission_id").alias("_reviewed"))
+    missions (a mission reported under several countries counts once for each).
+    The report's distinct (mission, country) pairs are materialized once; they
+    give both the reported ids and their countries, so the mission table is
+    scanned once."""
+    pairs = cut_lineage(anomaly_report(enriched_missions(spark, data_dir, names=False))
+                        .select(F.col("Mission ID").alias("mission_id"), "country").distinct())
+    latest = latest_reviews(read_anomaly_reviews(spark, data_dir)).select("mission_id", "verdict")
+    reviewed = pairs.join(latest, "mission_id")
+    g = reviewed.groupBy("country", "verdict").agg(F.count_distinct("mission_id").alias("missions"))
+    per_country = reviewed.groupBy("country").agg(F.count_distinct("mission_id").alias("_reviewed"))
     return g.join(per_country, "country").select(
         "country", "verdict", "missions", (F.col("missions") / F.col("_reviewed")).alias("share"))
 
