@@ -178,8 +178,8 @@ def daily_tonnage_windows(stream: DataFrame, rules: CleaningRules, watermark: st
     g = rows.groupBy(F.window("entered_at", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("missions"), F.count_if(F.col("is_anomaly")).alias("anomalies"),
         exact_sum(TOTAL).alias("tons"))
-    return g.select(F.to_date(F.col("day.start")).alias("entry_day"), "missions", "anomalies",
-                    round_half_up("tons").alias("tons"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("day.start")) / F.lit(86_400_000_000)).cast("int"))
+    return g.select(utc_day.alias("entry_day"), "missions", "anomalies", round_half_up("tons").alias("tons"))
 
 
 def run_daily_tonnage(stream: DataFrame, rules: CleaningRules, output: str, checkpoint: str,
