@@ -98,7 +98,7 @@ def audit_sample_by_country(spark: SparkSession, data_dir: str, share: int = 100
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL.
+# Equivalent statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 UNIT_CAMPAIGN_SESSIONS_SQL = CLEAN_MISSIONS_SQL + """,

@@ -66,7 +66,7 @@ def serving_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL.
+# Equivalent statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 

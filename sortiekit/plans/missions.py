@@ -36,7 +36,7 @@ def weight_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_report(enriched_missions(spark, data_dir, names=False))
 
 
-# Reference statement of the cleaning in DuckDB SQL, over the tables registered as
+# The cleaning stated in DuckDB SQL, over the tables registered as
 # views under their own names. It defines ``clean`` (kept rows with clean values,
 # the raw columns of their input row, ``component_sum`` and ``is_anomaly``) and
 # ``report`` (the weight anomaly report). Queries append further CTEs and a SELECT.
@@ -138,7 +138,7 @@ report AS (
 
 
 def clean_missions_sql(source: str = "mission_records") -> str:
-    """The reference cleaning statement over any relation with the mission-record columns."""
+    """The cleaning, stated in DuckDB SQL, over any relation with the mission-record columns."""
     return _CLEAN_MISSIONS_TEMPLATE.format(source=source)
 
 

@@ -237,7 +237,7 @@ def unknown_aircraft_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL.
+# Equivalent statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 _PARSE = ("CASE WHEN regexp_full_match(mission_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "

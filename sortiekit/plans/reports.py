@@ -295,7 +295,7 @@ def undated_tonnage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL (tables registered as views under their
+# Equivalent statements in DuckDB SQL (tables registered as views under their
 # names). Each states what its report returns, independently of the Spark plan.
 # ---------------------------------------------------------------------------
 

@@ -150,7 +150,7 @@ def run_review_corrections(spark: SparkSession, data_dir: str, target) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL.
+# Equivalent statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 _LATEST = """latest AS (SELECT mission_id, reviews, verdict, reviewer, CAST(reviewed_at AS TIMESTAMP) AS reviewed_at,

@@ -58,7 +58,7 @@ def watermarked_daily_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in DuckDB SQL for the final state of each stream.
+# Equivalent statements in DuckDB SQL for the final state of each stream.
 # ---------------------------------------------------------------------------
 
 STREAMING_MONTHLY_TONNAGE_SQL = MONTHLY_COMPONENT_TONNAGE_SQL

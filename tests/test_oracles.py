@@ -1,4 +1,4 @@
-"""Each query with a reference statement returns exactly the statement's rows
+"""Each query with an equivalent DuckDB statement returns exactly the statement's rows
 (as a multiset) when DuckDB runs it over the same tables."""
 
 import os
@@ -40,7 +40,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("module,name,sql", PAIRS, ids=[p[1] for p in PAIRS])
-def test_matches_reference_statement(spark, sf0001, module, name, sql):
+def test_matches_duckdb_statement(spark, sf0001, module, name, sql):
     ok, message = compare(getattr(module, name)(spark, sf0001), sf0001, getattr(module, sql))
     assert ok, message
 
