@@ -211,18 +211,22 @@ def _inline_names(df: DataFrame, rules: CleaningRules) -> DataFrame:
     })
 
 
-def name_lookup(df: DataFrame, rules: CleaningRules) -> DataFrame:
+def name_lookup(df: DataFrame, rules: CleaningRules, max_names: int | None = None) -> DataFrame:
     """Distinct raw target and aircraft names with their canonical forms, as
     (name_set, raw, canonical); the rules run once per distinct name.
 
     The table is materialized in the shared checkpoint folder: that both bounds
     the work to one small job and keeps the optimizer from moving the rewrite
-    back onto every mission row.
+    back onto every mission row. With ``max_names``, at most ``max_names + 1``
+    names are rewritten and stored, enough to tell whether the table is small
+    enough to use.
     """
     checkpoint_root(df.sparkSession)
     targets = df.select(F.lit("target").alias("name_set"), F.col("raw_target_country").alias("raw"))
     aircraft = df.select(F.lit("aircraft").alias("name_set"), F.col("raw_aircraft_series").alias("raw"))
     names = targets.unionByName(aircraft).where(F.col("raw").isNotNull()).distinct()
+    if max_names is not None:
+        names = names.limit(max_names + 1)
     canonical = (F.when(F.col("name_set") == "target",
                         canonical_target("raw", list(rules.target_rules)))
                  .otherwise(canonical_aircraft("raw", list(rules.aircraft_rules))))
@@ -241,7 +245,7 @@ def canonicalize_names(df: DataFrame, rules: CleaningRules, lookup: bool = True)
     """
     if not lookup:
         return _inline_names(df, rules)
-    table = name_lookup(df, rules)
+    table = name_lookup(df, rules, MAX_NAME_LOOKUP)
     if table.count() > MAX_NAME_LOOKUP:
         return _inline_names(df, rules)
     out = df.drop("target_country", "aircraft_series")

@@ -107,3 +107,12 @@ def test_patch_and_backfill_listings(spark, edge_dir):
     assert backfilled[-9]["total_after"] == 3.0
     floats = [r["mission_id"] for r in quality.float_rounding_anomalies(spark, edge_dir).collect()]
     assert floats == [-5]
+
+
+def test_inline_names_when_lookup_is_too_big(spark, edge_dir, monkeypatch):
+    import sortiekit.operators.cleaning as cleaning
+
+    expected = sorted(map(tuple, missions.clean_missions_table(spark, edge_dir).collect()), key=repr)
+    monkeypatch.setattr(cleaning, "MAX_NAME_LOOKUP", 3)
+    got = sorted(map(tuple, missions.clean_missions_table(spark, edge_dir).collect()), key=repr)
+    assert got == expected
