@@ -69,3 +69,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of mission data on
+    ``total_cores`` executor cores, to apply to a session builder or with
+    ``spark.conf.set`` before the jobs start.
+
+    * shuffle partitions: enough that each holds about ``target_partition_bytes``
+      of shuffled data (the cleaning keeps about half the columns), at least two
+      waves of tasks, so sorts and aggregates fit in executor memory without spill;
+    * adaptive execution with partition coalescing, an advisory partition size,
+      and skew-join splitting for hot keys (a unit or target holding a large
+      share of rows);
+    * file splits of 256 MiB for the scans;
+    * RocksDB as the streaming state store, since the latest-version and alert
+      state grows with the number of mission ids.
+    """
+    shuffle = max(2 * total_cores, int(input_bytes // 2 // target_partition_bytes) + 1)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

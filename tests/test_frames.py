@@ -67,3 +67,12 @@ def test_tolerant_csv_reader(spark, scratch):
     spec = {"K": ("k", "bigint"), "Name": ("name", "string"), "Weight": ("weight", "double")}
     got = sorted((r["k"], r["name"], r["weight"]) for r in read_csv_tolerant(spark, scratch, spec).collect())
     assert got == [(1, "a", 1.5), (2, "b", None), (4, None, None), (5, "e,f", 3.5), (6, "z", 9.5)]
+
+
+def test_scale_settings():
+    from sortiekit.session import scale_settings
+
+    conf = scale_settings(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) >= 16000
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(scale_settings(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
