@@ -78,6 +78,14 @@ def apply_rewrite_rules(value: Column | str, rules: list[RewriteRule]) -> Column
     return F.when(orig.rlike(any_rule), current).otherwise(orig)
 
 
+def matches_any_rule(value: Column | str, rules: list[RewriteRule]) -> Column:
+    """True when at least one rule's pattern matches the text (false for null)."""
+    c = F.col(value) if isinstance(value, str) else value
+    if not rules:
+        return F.lit(False)
+    return F.coalesce(c.rlike("|".join(f"(?:{rule.pattern})" for rule in rules)), F.lit(False))
+
+
 def strip_whitespace(value: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
     c = F.col(value) if isinstance(value, str) else value

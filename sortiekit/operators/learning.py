@@ -131,12 +131,15 @@ def tonnage_pipeline(categorical: Sequence[str]) -> Pipeline:
 
 def robust_z(df: DataFrame, group: str, value: str, name: str, accuracy: int = 10_000) -> DataFrame:
     """Robust z-score of ``value`` within ``group``: distance from the group median
-    in units of 1.4826 median absolute deviations (a group with no spread gets 0).
+    in units of 1.4826 median absolute deviations (a group with no spread gets 0,
+    a null value stays null).
     Medians come from percentile_approx per group, joined back as a small table."""
     med = df.groupBy(F.col(group).alias("_g")).agg(F.percentile_approx(value, 0.5, accuracy).alias("_med"))
     with_med = df.join(broadcast_if_small(med), df[group].eqNullSafe(med["_g"]), "left").drop("_g")
     dev = with_med.withColumn("_dev", F.abs(F.col(value) - F.col("_med")))
     mad = dev.groupBy(F.col(group).alias("_g")).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("_mad"))
     out = dev.join(broadcast_if_small(mad), dev[group].eqNullSafe(mad["_g"]), "left").drop("_g")
-    z = F.when(F.col("_mad") > 0, (F.col(value) - F.col("_med")) / (F.lit(1.4826) * F.col("_mad"))).otherwise(0.0)
+    z = (F.when(F.col(value).isNull(), F.lit(None).cast("double"))
+         .when(F.col("_mad") > 0, (F.col(value) - F.col("_med")) / (F.lit(1.4826) * F.col("_mad")))
+         .otherwise(0.0))
     return out.withColumn(name, z).drop("_med", "_dev", "_mad")

@@ -25,7 +25,8 @@ from sortiekit.operators.learning import (
     tonnage_pipeline,
     verdict_pipeline,
 )
-from sortiekit.plans.missions import enriched_missions
+from sortiekit.functions.names import matches_any_rule
+from sortiekit.plans.missions import cleaning_rules, enriched_missions
 from sortiekit.sources.tables import read_aircraft_types, read_anomaly_reviews
 
 HOLDOUT_MODULUS = 5
@@ -159,12 +160,14 @@ def payload_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two robust z-scores, each against the mission's own cleaned aircraft type:
     ``size_z`` for log tonnage per attacking aircraft (log total when the count
-    is missing) and ``mix_z`` for the incendiary-plus-fragmentation share of the
-    component sum. ``outlier_score`` is their Euclidean length; large means
-    unusual for that aircraft.
+    is missing; null for a zero total) and ``mix_z`` for the
+    incendiary-plus-fragmentation share of the component sum. ``outlier_score``
+    is their Euclidean length (a missing part counts as 0); large means unusual
+    for that aircraft.
     """
-    rows = enriched_missions(spark, data_dir).where(F.col(TOTAL) > 0)
-    per_plane = F.when(F.col("attacking_aircraft") > 0, F.col(TOTAL) / F.col("attacking_aircraft")) \
+    rows = enriched_missions(spark, data_dir)
+    per_plane = F.when(F.col(TOTAL) <= 0, F.lit(None).cast("double")) \
+        .when(F.col("attacking_aircraft") > 0, F.col(TOTAL) / F.col("attacking_aircraft")) \
         .otherwise(F.col(TOTAL))
     parts = F.col("component_sum")
     mix = F.when(parts > 0, (F.coalesce(F.col(INC), F.lit(0.0)) + F.coalesce(F.col(FRAG), F.lit(0.0))) / parts)
@@ -173,14 +176,15 @@ def payload_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = robust_z(rows, "aircraft_series", "_size", "size_z")
     rows = robust_z(rows, "aircraft_series", "mix_share", "mix_z")
     return rows.select("mission_id", "aircraft_series", TOTAL, "attacking_aircraft", "mix_share", "size_z",
-                       "mix_z", F.sqrt(F.col("size_z") ** 2 + F.col("mix_z") ** 2).alias("outlier_score"))
+                       "mix_z", F.sqrt(F.coalesce(F.col("size_z"), F.lit(0.0)) ** 2
+                                       + F.coalesce(F.col("mix_z"), F.lit(0.0)) ** 2).alias("outlier_score"))
 
 
 # --- aircraft aliases ---------------------------------------------------------------
 
 def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """For raw aircraft texts whose cleaned name is not in the aircraft list, up to
-    ``top`` known series that resemble them.
+    """For raw aircraft texts that no rewrite rule touches and whose cleaned name
+    is not in the aircraft list, up to ``top`` known series that resemble them.
 
     Evidence per (unknown, known) pair: cosine similarity of the two types' unit
     profiles (share of missions per unit), closeness of their median load per
@@ -192,7 +196,9 @@ def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
     clean = enriched_missions(spark, data_dir)
     known = read_aircraft_types(spark, data_dir).select(F.col("series").alias("aircraft_series")).distinct()
     small_known = broadcast_if_small(known)
-    unknown_rows = clean.join(small_known, "aircraft_series", "left_anti")
+    rules = cleaning_rules(spark, data_dir)
+    uncovered = ~matches_any_rule("raw_aircraft_series", list(rules.aircraft_rules))
+    unknown_rows = clean.join(small_known, "aircraft_series", "left_anti").where(uncovered)
     known_rows = clean.join(small_known, "aircraft_series", "left_semi")
 
     def profile(rows: DataFrame) -> DataFrame:
