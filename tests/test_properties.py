@@ -128,3 +128,24 @@ def test_verdict_predictions_cover_report(spark, sf0001):
     assert {r["mission_id"] for r in preds} == report
     allowed = {"UNIT_ERROR", "TOTAL_TYPO", "ROUNDING", "COMPONENT_ERROR", "CONFIRMED"}
     assert all(r["predicted_verdict"] in allowed and 0 <= r["confidence"] <= 1 for r in preds)
+
+
+def test_outlier_scores_cover_every_clean_mission(spark, sf0001):
+    scores = models.payload_outlier_scores(spark, sf0001)
+    assert scores.count() == missions.clean_missions_table(spark, sf0001).count()
+    assert scores.where(F.col("outlier_score").isNull() | (F.col("outlier_score") < 0)).count() == 0
+
+
+def test_alias_suggestions_point_at_known_series(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from sortiekit.functions.names import matches_any_rule
+
+    known = set(pq.read_table(f"{sf001}/aircraft_types.parquet").column("series").to_pylist())
+    rows = models.aircraft_alias_suggestions(spark, sf001).collect()
+    assert rows
+    assert all(r["suggested_series"] in known and r["cleaned_series"] not in known for r in rows)
+    assert all(1 <= r["suggestion_rank"] <= 3 for r in rows)
+    raws = spark.createDataFrame([(r["raw_aircraft_series"],) for r in rows], "raw string")
+    rules = missions.cleaning_rules(spark, sf001)
+    assert raws.where(matches_any_rule("raw", list(rules.aircraft_rules))).count() == 0
