@@ -129,3 +129,27 @@ def test_double_text(spark):
     df = one_col(spark, [15000.0, 0.365, 12345678.0, 0.0001, 3.0, None], "double")
     got = [r["t"] for r in df.select(double_text(F.col("v")).alias("t")).collect()]
     assert got == ["15000.0", "0.365", "12345678.0", "0.0001", "3.0", None]
+
+
+def test_csv_split_round_trips_random_fields(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(7)
+    alphabet = ['a', 'B', '1', ' ', ',', '"', '.', '-', 'x y']
+    rows = []
+    for _ in range(400):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 8))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if line == "" or fields == [""]:
+            continue
+        rows.append((line, fields))
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    got = df.select("line", field_count("line").alias("n"),
+                    F.transform(split_fields("line"), unquote).alias("f")).collect()
+    by_line = {r["line"]: (r["n"], r["f"]) for r in got}
+    for line, fields in rows:
+        assert by_line[line] == (len(fields), fields), line
