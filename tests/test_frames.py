@@ -76,3 +76,14 @@ def test_scale_settings():
     assert int(conf["spark.sql.shuffle.partitions"]) >= 16000
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(scale_settings(10 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_runs_a_query(spark, sf0001, scratch):
+    import os
+
+    from sortiekit.__main__ import main, query_functions
+
+    assert "primary_target_by_year" in query_functions() and "cleaning_rules" not in query_functions()
+    out = os.path.join(scratch, "q")
+    assert main(["query", "cleaning_audit", "--data", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
