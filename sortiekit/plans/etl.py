@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortiekit.operators.cleaning import CleaningRules, anomaly_report, clean_missions, clean_table
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, MISSION_ETL_SQL, enriched_missions
-from sortiekit.session import scratch_path
+from sortiekit.session import cut_lineage, scratch_path
 from sortiekit.sources.sinks import (
     ServingTarget,
     csv_lines,
@@ -50,8 +50,12 @@ def run_mission_etl(spark: SparkSession, raw_path: str, rules_path: str, report_
 
 def anomaly_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight anomaly report as the CSV text a reviewer opens, one row per
-    line: header first, then rows by date (nulls last) and mission id."""
-    report = anomaly_report(enriched_missions(spark, data_dir, names=False))
+    line: header first, then rows by date (nulls last) and mission id.
+
+    The report rows (a few per hundred missions) are materialized once in the
+    shared checkpoint folder; the ordering, the per-partition line counts and the
+    header all read them instead of rescanning the mission table."""
+    report = cut_lineage(anomaly_report(enriched_missions(spark, data_dir, names=False)))
     return csv_lines(report, report_order(report, "mission_date", "Mission ID"))
 
 
