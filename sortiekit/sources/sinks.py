@@ -99,6 +99,8 @@ class ServingTarget:
     catalog table name) or ``jdbc`` (``location`` is the table name, ``url`` the
     JDBC URL; the password is read from the environment variable named by
     ``password_env`` and passed as a connection property, never in the URL).
+    ``partition_by`` lays a Parquet or catalog table out by those columns (for
+    example a year column), so readers filtering on them skip whole folders.
     """
 
     kind: str
@@ -107,6 +109,7 @@ class ServingTarget:
     user: str | None = None
     password_env: str | None = None
     options: dict = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
     def validate(self) -> dict:
         """Check the settings; return JDBC connection properties. Raises before any
@@ -133,6 +136,8 @@ def replace_table(df: DataFrame, target: ServingTarget) -> None:
     A rerun replaces the table again, so it never appends."""
     props = target.validate()
     writer = df.write.mode("overwrite")
+    if target.partition_by and target.kind != "jdbc":
+        writer = writer.partitionBy(*target.partition_by)
     if target.kind == "parquet":
         writer.parquet(target.location)
     elif target.kind == "table":

@@ -99,3 +99,13 @@ def test_corrections_job_is_repeatable(spark, sf0001, scratch):
     first = sorted(map(tuple, scan_table(spark, target).collect()), key=repr)
     reviews.run_review_corrections(spark, sf0001, target)
     assert sorted(map(tuple, scan_table(spark, target).collect()), key=repr) == first
+
+
+def test_partitioned_serving_table_prunes(spark, sf0001, scratch):
+    clean = missions.clean_missions_table(spark, sf0001).withColumn("mission_year", F.year("mission_date"))
+    target = ServingTarget("parquet", os.path.join(scratch, "by_year"), partition_by=("mission_year",))
+    replace_table(clean, target)
+    assert any(name.startswith("mission_year=1945") for name in os.listdir(target.location))
+    one_year = scan_table(spark, target).where(F.col("mission_year") == 1945)
+    assert "PartitionFilters: [isnotnull(mission_year" in one_year._jdf.queryExecution().executedPlan().toString()
+    assert one_year.count() == clean.where(F.col("mission_year") == 1945).count()
