@@ -32,3 +32,9 @@ def test_names_come_from_a_broadcast_lookup(spark, sf0001):
     assert text.count("BroadcastHashJoin") == 2
     probe = text.split("BroadcastExchange")[0]
     assert "regexp_replace" not in probe.lower()
+
+
+def test_cleaning_moves_no_mission_rows(spark, sf0001):
+    text = plan_text(missions.clean_missions_table(spark, sf0001))
+    exchanges = [line for line in text.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert exchanges == []
