@@ -9,6 +9,7 @@ from sortiekit.functions.names import (
     canonical_target,
     classify_mission_type,
     hyphenate_designation,
+    matches_any_rule,
     normalize_header_name,
     strip_whitespace,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "component_sum",
     "exact_tons",
     "hyphenate_designation",
+    "matches_any_rule",
     "month_bucket",
     "normalize_header_name",
     "parse_mission_date",
