@@ -84,7 +84,9 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
       share of rows);
     * file splits of 256 MiB for the scans;
     * RocksDB as the streaming state store, since the latest-version and alert
-      state grows with the number of mission ids.
+      state grows with the number of mission ids;
+    * checkpoint cleaning, so materialized lookups, report rows and iteration
+      states are removed from the shared folder once no longer referenced.
     """
     shuffle = max(2 * total_cores, int(input_bytes // 2 // target_partition_bytes) + 1)
     return {
@@ -96,4 +98,5 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
