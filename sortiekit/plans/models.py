@@ -99,8 +99,7 @@ def _target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _target_model(rows: DataFrame):
     known = rows.where(F.col("target_country").isNotNull() & ~_held_out())
-    validation = known.where(F.col("mission_id") % 7 == 0)
-    train = known.where(F.col("mission_id") % 7 != 0)
+    train, validation = known.randomSplit([0.85, 0.15], seed=17)
     return select_backoff(train, validation, TARGET_CHAINS, "target_country")
 
 
