@@ -36,8 +36,18 @@ def _year(df: DataFrame) -> DataFrame:
     return df.withColumn("mission_year", year_of("mission_date"))
 
 
-def incendiary_share_by_month(df: DataFrame) -> DataFrame:
-    """Monthly HE and incendiary tonnage with the incendiary share of the total."""
+# --- Reports over any clean table ------------------------------------------------
+# These take a DataFrame with the clean serving-table columns, e.g. one read back
+# with ``sources.sinks.scan_table``, so reports can run off the loaded table
+# without cleaning the raw rows again.
+
+def monthly_component_share(clean: DataFrame, country: str = "USA", target: str = "JAPAN",
+                            year: int = 1945) -> DataFrame:
+    """Monthly HE and incendiary tonnage of one country's missions against one target
+    in one year, with the incendiary share of the recorded total (can exceed 100;
+    null when a sum is null or the total sum is 0). Mission type is ignored."""
+    df = clean.where((F.col("country") == country) & (F.col("target_country") == target)
+                     & year_range_predicate("mission_date", year))
     g = grouped_tonnage(_month(df), ["mission_month"], {"he": HE, "inc": INC, "total": TOTAL},
                         count_as=None)
     return g.select(
@@ -48,20 +58,10 @@ def incendiary_share_by_month(df: DataFrame) -> DataFrame:
     ).orderBy("mission_month")
 
 
-def japan_incendiary_share_1945(spark: SparkSession, data_dir: str, country: str = "USA",
-                                target: str = "JAPAN", year: int = 1945) -> DataFrame:
-    """Monthly HE and incendiary tonnage of one country's missions against one target
-    in one year, with the incendiary share of the recorded total (can exceed 100)."""
-    df = enriched_missions(spark, data_dir).where(
-        (F.col("country") == country) & (F.col("target_country") == target)
-        & year_range_predicate("mission_date", year)
-    )
-    return incendiary_share_by_month(df)
-
-
-def usa_cumulative_tonnage(spark: SparkSession, data_dir: str, country: str = "USA") -> DataFrame:
-    """Monthly tonnage of one attacking country and its running total over months."""
-    df = _dated(spark, data_dir, names=False).where(F.col("country") == country)
+def cumulative_monthly_total(clean: DataFrame, country: str = "USA") -> DataFrame:
+    """Monthly tonnage of one attacking country's dated missions and the running
+    total of the unrounded monthly sums; months without missions are absent."""
+    df = clean.where(F.col("mission_date").isNotNull() & (F.col("country") == country))
     g = grouped_tonnage(_month(df), ["mission_month"], {"tons": TOTAL}, count_as=None)
     g = running_total(g, [], "mission_month", "tons", "cumulative")
     return g.select(
@@ -71,16 +71,17 @@ def usa_cumulative_tonnage(spark: SparkSession, data_dir: str, country: str = "U
     ).orderBy("mission_month")
 
 
-def _yearly_target_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grouped_tonnage(_year(_dated(spark, data_dir)), ["mission_year", "target_country"],
-                           {"tons": TOTAL})
+def yearly_target_sums(clean: DataFrame) -> DataFrame:
+    """Missions and exact tonnage per calendar year and target over dated rows
+    (a null target is its own group)."""
+    dated = clean.where(F.col("mission_date").isNotNull())
+    return grouped_tonnage(_year(dated), ["mission_year", "target_country"], {"tons": TOTAL})
 
 
-def primary_target_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_target_per_year(clean: DataFrame) -> DataFrame:
     """For each year, the target that received the most tonnage over all attacking
     countries (ties to the smaller name, null target last)."""
-    g = top_per_group(_yearly_target_sums(spark, data_dir), ["mission_year"], "tons",
-                      "target_country", "rank", 1)
+    g = top_per_group(yearly_target_sums(clean), ["mission_year"], "tons", "target_country", "rank", 1)
     return g.select(
         "mission_year",
         F.col("target_country").alias("primary_target"),
@@ -88,6 +89,52 @@ def primary_target_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("mission_year")
 
 
+def ranked_top_targets(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Yearly tonnage and within-year rank of the ``n`` targets with the largest
+    overall tonnage (the table behind a ranking chart).
+
+    The yearly sums (one row per year and target) are materialized once, so the
+    input is scanned once for both the overall ranking and the yearly rows. The
+    chosen targets are a top-``n`` list, so joining them back is a broadcast of at
+    most ``n`` rows; the join is null-safe because a null target is a value.
+    """
+    yearly = cut_lineage(yearly_target_sums(clean))
+    overall = yearly.groupBy("target_country").agg(F.sum("tons").alias("overall"))
+    chosen = top_overall(overall, "overall", "target_country", n).select(
+        F.col("target_country").alias("chosen_target"))
+    picked = yearly.join(F.broadcast(chosen),
+                         yearly["target_country"].eqNullSafe(chosen["chosen_target"]), "left_semi")
+    ranked = rank_within(picked, ["mission_year"], "tons", "target_country", "year_rank")
+    return ranked.select(
+        "mission_year", "target_country", round_half_up("tons").alias("tons_dropped"),
+        F.col("year_rank").cast("int"),
+    ).orderBy("mission_year", "year_rank")
+
+
+# --- Reports over a data folder ---------------------------------------------------
+
+def japan_incendiary_share_1945(spark: SparkSession, data_dir: str, country: str = "USA",
+                                target: str = "JAPAN", year: int = 1945) -> DataFrame:
+    """Monthly HE and incendiary tonnage of one country's missions against one target
+    in one year, with the incendiary share of the recorded total (can exceed 100)."""
+    return monthly_component_share(enriched_missions(spark, data_dir), country, target, year)
+
+
+def usa_cumulative_tonnage(spark: SparkSession, data_dir: str, country: str = "USA") -> DataFrame:
+    """Monthly tonnage of one attacking country and its running total over months."""
+    return cumulative_monthly_total(enriched_missions(spark, data_dir, names=False), country)
+
+
+def _yearly_target_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yearly_target_sums(enriched_missions(spark, data_dir))
+
+
+def primary_target_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, the target that received the most tonnage over all attacking
+    countries (ties to the smaller name, null target last)."""
+    return primary_target_per_year(enriched_missions(spark, data_dir))
+
+
 def top10_targets_each_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most heavily bombed targets of each year, ranked."""
     g = top_per_group(_yearly_target_sums(spark, data_dir), ["mission_year"], "tons",
@@ -110,25 +157,8 @@ def target_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_targets_by_year(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Yearly tonnage and within-year rank of the ``n`` targets with the largest
-    overall tonnage (the table behind a ranking chart).
-
-    The yearly sums (one row per year and target) are materialized once, so the
-    mission table is scanned once for both the overall ranking and the yearly
-    rows. The chosen targets are a top-``n`` list, so joining them back is a
-    broadcast of at most ``n`` rows; the join is null-safe because a null target
-    is a value.
-    """
-    yearly = cut_lineage(_yearly_target_sums(spark, data_dir))
-    overall = yearly.groupBy("target_country").agg(F.sum("tons").alias("overall"))
-    chosen = top_overall(overall, "overall", "target_country", n).select(
-        F.col("target_country").alias("chosen_target"))
-    picked = yearly.join(F.broadcast(chosen),
-                         yearly["target_country"].eqNullSafe(chosen["chosen_target"]), "left_semi")
-    ranked = rank_within(picked, ["mission_year"], "tons", "target_country", "year_rank")
-    return ranked.select(
-        "mission_year", "target_country", round_half_up("tons").alias("tons_dropped"),
-        F.col("year_rank").cast("int"),
-    ).orderBy("mission_year", "year_rank")
+    overall tonnage (the table behind a ranking chart)."""
+    return ranked_top_targets(enriched_missions(spark, data_dir), n)
 
 
 def monthly_component_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,19 @@ def test_partitioned_serving_table_prunes(spark, sf0001, scratch):
     one_year = scan_table(spark, target).where(F.col("mission_year") == 1945)
     assert "PartitionFilters: [isnotnull(mission_year" in one_year._jdf.queryExecution().executedPlan().toString()
     assert one_year.count() == clean.where(F.col("mission_year") == 1945).count()
+
+
+def test_reports_off_the_serving_table(spark, sf0001, scratch):
+    from sortiekit.plans import reports
+
+    target = ServingTarget("parquet", os.path.join(scratch, "serving"))
+    replace_table(missions.clean_missions_table(spark, sf0001), target)
+    table = scan_table(spark, target)
+    pairs = [
+        (reports.monthly_component_share(table), reports.japan_incendiary_share_1945(spark, sf0001)),
+        (reports.cumulative_monthly_total(table), reports.usa_cumulative_tonnage(spark, sf0001)),
+        (reports.primary_target_per_year(table), reports.primary_target_by_year(spark, sf0001)),
+        (reports.ranked_top_targets(table), reports.top_targets_by_year(spark, sf0001)),
+    ]
+    for from_table, from_folder in pairs:
+        assert [tuple(r) for r in from_table.collect()] == [tuple(r) for r in from_folder.collect()]
