@@ -38,3 +38,11 @@ def test_cleaning_moves_no_mission_rows(spark, sf0001):
     text = plan_text(missions.clean_missions_table(spark, sf0001))
     exchanges = [line for line in text.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
     assert exchanges == []
+
+
+def test_no_query_evaluates_python_per_row(spark, sf0001):
+    from sortiekit.__main__ import query_functions
+
+    for name, fn in sorted(query_functions().items()):
+        text = plan_text(fn(spark, sf0001))
+        assert "EvalPython" not in text and "PythonUDF" not in text, name
