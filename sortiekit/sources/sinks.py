@@ -33,7 +33,7 @@ def report_order(df: DataFrame, date_col: str, key_col: str) -> list[Column]:
     """Report order: date ascending with nulls last, then key, then the remaining
     columns so that the order is repeatable."""
     rest = [c for c in df.columns if c not in (date_col, key_col)]
-    return ([F.col(date_col).asc_nulls_last(), F.col(key_col).asc_nulls_last()]
+    return ([F.col(f"`{date_col}`").asc_nulls_last(), F.col(f"`{key_col}`").asc_nulls_last()]
             + [F.col(f"`{c}`").asc_nulls_first() for c in rest])
 
 
@@ -44,8 +44,8 @@ def write_exception_report(report: DataFrame, path: str, date_col: str = "missio
     older report at ``path`` is then left as it was)."""
     if report.isEmpty():
         return False
-    ordered = report.repartitionByRange(F.col(date_col).asc_nulls_last(), F.col(f"`{key_col}`")) \
-        .sortWithinPartitions(*report_order(report, date_col, f"`{key_col}`"))
+    order = report_order(report, date_col, key_col)
+    ordered = report.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
     ordered.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
     return True
 
