@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortiekit.session import cut_lineage
+
 # Bits of monotonically_increasing_id() that hold the row index within a partition.
 _ROW_BITS = 33
 
@@ -21,15 +23,21 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], name: str =
     partitions. Only the per-partition counts (one row per partition) are brought
     together; a window over all rows in one task is never needed. Rows equal in
     every sort key may take their positions in any order.
+
+    The range-partitioned, tagged rows are materialized once in the shared
+    checkpoint folder, so the counts and the numbering read the very same
+    partitions: range bounds come from sampling, and a second evaluation over an
+    input whose row order can vary (after a shuffle, or a lost executor) could
+    otherwise cut the partitions differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumns({
+    tagged = cut_lineage(tagged.withColumns({
         "_part": F.shiftright("_mid", _ROW_BITS),
         "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-    })
+    }))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
