@@ -23,6 +23,12 @@ def stratified_sample(df: DataFrame, stratum: str, size: Column, seed: int = 202
     buckets finds the bucket holding the cut, rows below it are kept outright and
     only the rows of that one bucket are ranked. Repeated input rows are distinct
     draws, so a row repeated k times can be chosen up to k times.
+
+    The draws are read twice (for the counts and for the selection), and
+    ``rand(seed)`` repeats its values only when each input partition yields its
+    rows in the same order every time, as a file scan followed by narrow steps
+    does. Materialize an input that comes out of a shuffle (``checkpoint()``)
+    before sampling it.
     """
     drawn = df.withColumn("_u", F.rand(seed)).withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("int"))
     hist = drawn.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_n"))
