@@ -51,7 +51,7 @@ def test_serving_round_trip_replaces(spark, sf0001, scratch):
 
 def test_jdbc_load_refused_without_password(spark, sf0001, scratch, monkeypatch):
     monkeypatch.delenv("SORTIEKIT_TEST_PASSWORD", raising=False)
-    target = ServingTarget("jdbc", "ww2_missions", url="jdbc:postgresql://db/missions",
+    target = ServingTarget("jdbc", "clean_missions", url="jdbc:postgresql://db/missions",
                            password_env="SORTIEKIT_TEST_PASSWORD")
     report = os.path.join(scratch, "report")
     with pytest.raises(PermissionError):
