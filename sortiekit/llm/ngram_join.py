@@ -13,7 +13,9 @@ reaches a threshold. Steps:
 4. Compare all remaining candidates that are still in different components. Pairs inside a
    component cannot change it, so no links are lost and none are enumerated for nothing.
 
-Length, positional and suffix filters discard candidates before the texts are compared.
+Length, positional and suffix filters discard candidates before the texts are compared. The
+suffix filter bounds the number of differing n-grams from below by the bits in which two set
+signatures differ.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ from sortiekit.operators.graph import link_components
 
 SKETCH_BITS = 20
 SLICE = 1 << 12
-PARTS = 256
+# Bits of a set's signature, in words of 64: each tells whether an odd number of n-grams fall on it.
+SIGNATURE_WORDS = 8
 
-_PROFILE = ("id {id}, n_shingles long, digest binary, centrality double, prefix array<long>, parts binary")
+_PROFILE = "id {id}, n_shingles long, digest binary, centrality double, prefix array<long>, signature array<long>"
 
 
 def ngram_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5,
@@ -79,7 +82,10 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     to_hub = shared.select("id", "n_shingles", "pos", F.col("hub.id").alias("id2"),
                            F.col("hub.n_shingles").alias("n2"), F.col("hub.pos").alias("pos2"))
     to_hub = to_hub.where((F.col("id") != F.col("id2")) & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
-    links = stored(_verified(texts, first, to_hub, ngram, percent), "ngram-links")
+    signatures = first.select("id", "signature")
+    to_hub = to_hub.select("id", "n_shingles", "id2", "n2").distinct().join(signatures, "id").join(
+        signatures.select(F.col("id").alias("id2"), F.col("signature").alias("signature2")), "id2")
+    links = stored(_verified(texts, to_hub.where(_may_agree("n_shingles", "n2", percent)), ngram, percent), "ngram-links")
 
     groups = link_components(links)
     labelled = shared.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -89,13 +95,13 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     per_label = labelled.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = per_label.groupBy("gram").agg(F.count(F.lit(1)).alias("labels"), F.max_by(
         "label", F.struct("n", "label")).alias("main")).where("labels > 1").select("gram", "main")
-    open_grams = stored(labelled.join(mixed, "gram"), "ngram-open")
-    right = open_grams.select("gram", *(F.col(c).alias(f"{c}2") for c in ("id", "pos", "label")),
+    open_grams = stored(labelled.join(mixed, "gram").join(signatures, "id"), "ngram-open")
+    right = open_grams.select("gram", *(F.col(c).alias(f"{c}2") for c in ("id", "pos", "label", "signature")),
                               F.col("n_shingles").alias("n2"))
     rest = open_grams.where("label != main").join(right, "gram").where(
         (F.col("label") != F.col("label2")) & ((F.col("label2") == F.col("main")) | (F.col("id") < F.col("id2")))
-        & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
-    return links.unionByName(_verified(texts, first, rest, ngram, percent))
+        & _may_reach("n_shingles", "pos", "n2", "pos2", percent) & _may_agree("n_shingles", "n2", percent))
+    return links.unionByName(_verified(texts, rest, ngram, percent))
 
 
 def _may_reach(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
@@ -105,16 +111,19 @@ def _may_reach(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * most >= percent * (a + b))
 
 
-def _verified(texts: DataFrame, profiles: DataFrame, candidates: DataFrame, ngram: int, percent: int) -> DataFrame:
+def _may_agree(n1: str, n2: str, percent: int) -> Column:
+    """Suffix filter: whether the signatures allow the sets to be similar."""
+    differing = sum((F.bit_count(F.col("signature")[k].bitwiseXOR(F.col("signature2")[k]))
+                     for k in range(SIGNATURE_WORDS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(n1) + F.col(n2))
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, ngram: int, percent: int) -> DataFrame:
     """Candidates (id, id2) whose sets are really similar, each compared once."""
-    pairs = candidates.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
-    parts = profiles.select("id", "parts")
-    pairs = pairs.join(parts.select(F.col("id").alias("a"), F.col("parts").alias("parts_a")), "a")
-    pairs = pairs.join(parts.select(F.col("id").alias("b"), F.col("parts").alias("parts_b")), "b")
+    pairs = stored(candidates.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct(),
+                   "ngram-pairs")
     id_type = dict(texts.dtypes)["id"]
     schema = f"a {id_type}, b {id_type}"
-    pairs = stored(pairs.select("a", "b", "parts_a", "parts_b").mapInArrow(_suffix_filter(percent), schema),
-                   "ngram-pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     involved = stored(texts.join(ends, "id", "left_semi"), "ngram-texts")
     full = pairs.join(involved.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -167,18 +176,19 @@ def _profiler(ngram: int, percent: int, counts):
                     n = len(grams)
                     frequency = table[grams >> np.uint64(64 - SKETCH_BITS)]
                     length = n - -(-percent * n // 100) + 1 if n else 0
-                    parts = np.bincount(grams.astype(np.uint8), minlength=PARTS) if n else np.zeros(PARTS, int)
+                    bits = np.bincount((grams % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64),
+                                       minlength=64 * SIGNATURE_WORDS) & 1
                     rows.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
                                  float(frequency.mean()) if n else 0.0, _rarest(grams, frequency, length),
-                                 np.minimum(parts, 255).astype(np.uint8).tobytes()))
-                n, digest, centrality, prefix, parts = zip(*rows)
+                                 np.packbits(bits.astype(np.uint8)).view(np.int64)))
+                n, digest, centrality, prefix, signature = zip(*rows)
                 lengths = np.cumsum([0, *map(len, prefix)], dtype=np.int32)
                 prefix = pa.ListArray.from_arrays(lengths, np.concatenate(prefix).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, len(block)), pa.array(n, pa.int64()),
                      pa.array(digest, pa.binary()), pa.array(centrality, pa.float64()), prefix,
-                     pa.array(parts, pa.binary())],
-                    ["id", "n_shingles", "digest", "centrality", "prefix", "parts"])
+                     pa.array(signature, pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "digest", "centrality", "prefix", "signature"])
     return profile
 
 
@@ -187,21 +197,6 @@ def _rarest(grams: np.ndarray, frequency: np.ndarray, length: int) -> np.ndarray
     return grams[np.argsort(frequency, kind="stable")[:length]]
 
 
-def _suffix_filter(percent: int):
-    """Bound each pair's common n-grams by their counts in 256 hash parts."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int32)
-                    for k in (2, 3))
-            most, total = np.minimum(a, b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
-            unknown = (a == 255).any(axis=1) | (b == 255).any(axis=1)  # counts of 255 may stand for more
-            may = unknown | ((100 + percent) * most >= percent * total)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may))
-    return keep
-
-
 def _comparer(ngram: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
