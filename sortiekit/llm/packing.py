@@ -24,6 +24,7 @@ from sortiekit.llm.tokens import corpus_tokenizer
 
 # Documents are packed together in blocks of about this many tokens.
 BLOCK_TOKENS = 6 << 20
+TEXT_BYTES = 6 << 20
 # Combinations of three lengths hold one of this many most frequent lengths.
 FREQUENT_LENGTHS = 24
 ITERATIONS = 60
@@ -49,7 +50,7 @@ def _packer(tokenizer: str, end_id: int, length: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, held, ids = TaskContext.get().partitionId() << 33, [], []
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), TEXT_BYTES):
                 found, first = corpus_tokenizer(tokenizer).encode(block)
                 held.append(np.insert(found, first[1:], end_id))
                 ids.append((batch.column(0).slice(block.first_row, len(block)), np.diff(first) + 1))

@@ -27,7 +27,7 @@ DICTIONARY_BYTES = 64 << 10
 # this many bytes of each. It affects the size of the files only.
 DICTIONARY_DOCUMENTS = 1_000
 DICTIONARY_SAMPLE_BYTES = 4 << 10
-SEGMENT_TEXT_BYTES = 1 << 20
+SEGMENT_TEXT_BYTES = 2 << 20
 LEVEL = 3
 
 

@@ -9,6 +9,8 @@ runs of letters, of digits or of other characters, with at most one space before
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,12 +20,13 @@ from tokenizers import Tokenizer
 from sortiekit.llm.bytetext import Block
 
 # Distinct pieces remembered by a worker; the memory is emptied when full.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _GRAPHIC = np.array([33 <= b < 127 for b in range(256)])
 _WHITE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
-_STOPS = np.isin(np.arange(256), list(b".,:;!?"))
+_MARK = _GRAPHIC & ~_ALNUM
+_WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 
 
 def default_tokenizer(name: str) -> str:
@@ -52,7 +55,11 @@ class CorpusTokenizer:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
             None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(block.data))]).dictionary_encode()
         codes = pieces.indices.to_numpy()
-        encoded = [self._piece(p) for p in pieces.dictionary.to_pylist()]
+        distinct = pieces.dictionary.to_pylist()
+        encoded = list(map(self.known.get, distinct))
+        for k, ids in enumerate(encoded):
+            if ids is None:
+                encoded[k] = self._remember(distinct[k])
         flat = np.frombuffer(b"".join(encoded), np.uint32)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         begins = np.cumsum(lengths) - lengths
@@ -62,18 +69,16 @@ class CorpusTokenizer:
         ids = flat[np.repeat(begins[codes] - ends[:-1], n) + np.arange(ends[-1])]
         return ids, ends[np.searchsorted(cuts, block.offsets)]
 
-    def _piece(self, piece: bytes) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            text = piece.decode("utf-8", "replace")
-            word = self.letters.pre_token(text)
-            if word is None:
-                found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            else:
-                found = [token.id for token in self.tokenizer.model.tokenize(word)]
-            ids = self.known[piece] = np.array(found, np.uint32).tobytes()
+    def _remember(self, piece: bytes) -> bytes:
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        text = piece.decode("utf-8", "replace")
+        word = self.letters.pre_token(text)
+        if word is None:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            found = [token.id for token in self.tokenizer.model.tokenize(word)]
+        ids = self.known[piece] = array("I", found).tobytes()
         return ids
 
 
@@ -100,17 +105,18 @@ class _Letters(dict):
 
     def pre_token(self, text: str) -> str | None:
         """The pre-token of one word of Western letters, or None for anything else."""
-        word = text[1:] if text[:1] == " " else text
-        if not word.isalpha() or max(word) > "\xff" or "\xaa" in word or "\xba" in word:
+        match = _WORD.fullmatch(text)
+        if match is None:
             return None
-        return (self.space if len(word) < len(text) else "") + word.translate(self)
+        return (self.space if match[1] else "") + match[2].translate(self)
 
 
 def _safe_cuts(block: Block) -> np.ndarray:
     """Byte offsets at which texts can be cut without changing their tokens.
 
     These are the text boundaries, the start of white space after a visible character, and
-    the end of a word before a punctuation mark. After other than ASCII characters and
+    the border of a word and a punctuation mark; but an apostrophe stays with the letters after
+    it. After other than ASCII characters and
     Latin-1 letters no cut is made, as they may be white space or combine with what follows.
     """
     data, size = block.data, len(block.data)
@@ -119,9 +125,10 @@ def _safe_cuts(block: Block) -> np.ndarray:
     letter = np.zeros(size, bool)
     letter[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     cut = np.zeros(size + 1, bool)
-    after = data[1:]
-    cut[1:size] = ((_WHITE[after] & (_GRAPHIC[data[:-1]] | letter[:-1]))
-                   | (_STOPS[after] & (_ALNUM[data[:-1]] | letter[:-1])))
+    before, after = data[:-1], data[1:]
+    cut[1:size] = ((_WHITE[after] & (_GRAPHIC[before] | letter[:-1]))
+                   | (_MARK[after] & (_ALNUM[before] | letter[:-1]))
+                   | (_ALNUM[after] & _MARK[before] & (before != ord("'"))))
     cut[block.offsets] = True
     cut[[0, size]] = True
     return np.flatnonzero(cut).astype(np.int64)
