@@ -87,9 +87,10 @@ def matches_any_rule(value: Column | str, rules: list[RewriteRule]) -> Column:
 
 
 def strip_whitespace(value: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and line breaks included."""
+    """Remove leading and trailing white space: tabs, line breaks and non-breaking and other
+    Unicode spaces included."""
     c = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def hyphenate_designation(value: Column | str) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sortiekit.functions.dates import parse_mission_date
 from sortiekit.operators.frames import drop_all_missing, drop_blocklisted, drop_missing
+from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.session import checkpoint_root
 from sortiekit.functions.names import (
     RewriteRule,
@@ -199,11 +200,6 @@ def mismatch_predicate(scale: int = 2) -> Column:
     )
 
 
-# Largest number of distinct raw names rewritten through a broadcast lookup table.
-# Above it names are rewritten inline, row by row, which needs no broadcast.
-MAX_NAME_LOOKUP = 200_000
-
-
 def _inline_names(df: DataFrame, rules: CleaningRules) -> DataFrame:
     return df.withColumns({
         "target_country": canonical_target("raw_target_country", list(rules.target_rules)),
@@ -211,22 +207,19 @@ def _inline_names(df: DataFrame, rules: CleaningRules) -> DataFrame:
     })
 
 
-def name_lookup(df: DataFrame, rules: CleaningRules, max_names: int | None = None) -> DataFrame:
+def name_lookup(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Distinct raw target and aircraft names with their canonical forms, as
     (name_set, raw, canonical); the rules run once per distinct name.
 
-    The table is materialized in the shared checkpoint folder: that both bounds
-    the work to one small job and keeps the optimizer from moving the rewrite
-    back onto every mission row. With ``max_names``, at most ``max_names + 1``
-    names are rewritten and stored, enough to tell whether the table is small
-    enough to use.
+    Both names are taken in one scan. The table is materialized in the shared
+    checkpoint folder: that bounds the work to one small job and keeps the optimizer
+    from moving the rewrite back onto every mission row.
     """
     checkpoint_root(df.sparkSession)
-    targets = df.select(F.lit("target").alias("name_set"), F.col("raw_target_country").alias("raw"))
-    aircraft = df.select(F.lit("aircraft").alias("name_set"), F.col("raw_aircraft_series").alias("raw"))
-    names = targets.unionByName(aircraft).where(F.col("raw").isNotNull()).distinct()
-    if max_names is not None:
-        names = names.limit(max_names + 1)
+    names = df.select(F.explode(F.array(
+        F.struct(F.lit("target").alias("name_set"), F.col("raw_target_country").alias("raw")),
+        F.struct(F.lit("aircraft").alias("name_set"), F.col("raw_aircraft_series").alias("raw")))).alias("n"))
+    names = names.select("n.name_set", "n.raw").where(F.col("raw").isNotNull()).distinct()
     canonical = (F.when(F.col("name_set") == "target",
                         canonical_target("raw", list(rules.target_rules)))
                  .otherwise(canonical_aircraft("raw", list(rules.aircraft_rules))))
@@ -236,24 +229,20 @@ def name_lookup(df: DataFrame, rules: CleaningRules, max_names: int | None = Non
 def canonicalize_names(df: DataFrame, rules: CleaningRules, lookup: bool = True) -> DataFrame:
     """Rewrite target and aircraft names to canonical forms (from the raw text).
 
-    Raw names repeat heavily (a few dozen values cover the table), so by default
-    each distinct name is rewritten once (:func:`name_lookup`) and joined back
-    through a broadcast; the row path then costs one hash probe per name instead
-    of dozens of regex scans, and no mission row is shuffled. The lookup is
-    counted before it is broadcast; above ``MAX_NAME_LOOKUP`` names, the rules
-    run inline on every row instead.
+    Raw names repeat heavily (a few dozen values cover the table), so each distinct
+    name is rewritten once (:func:`name_lookup`) and joined back: through a broadcast
+    where the counted table is small, else through a shuffle. Streams, which cannot be
+    scanned beforehand, rewrite names row by row with ``lookup=False``.
     """
     if not lookup:
         return _inline_names(df, rules)
-    table = name_lookup(df, rules, MAX_NAME_LOOKUP)
-    if table.count() > MAX_NAME_LOOKUP:
-        return _inline_names(df, rules)
+    table = name_lookup(df, rules)
     out = df.drop("target_country", "aircraft_series")
     for name_set, raw_col, out_col in (("target", "raw_target_country", "target_country"),
                                        ("aircraft", "raw_aircraft_series", "aircraft_series")):
-        side = table.where(F.col("name_set") == name_set).select(
-            F.col("raw").alias("_raw"), F.col("canonical").alias(out_col))
-        out = out.join(F.broadcast(side), out[raw_col] == side["_raw"], "left").drop("_raw")
+        side = broadcast_if_small(table.where(F.col("name_set") == name_set).select(
+            F.col("raw").alias("_raw"), F.col("canonical").alias(out_col)))
+        out = out.join(side, out[raw_col] == side["_raw"], "left").drop("_raw")
     return out
 
 

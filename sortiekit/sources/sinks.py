@@ -15,19 +15,6 @@ from pyspark.sql import types as T
 
 from sortiekit.operators.ordering import with_global_position
 
-# CSV options for human-readable report files: header line, RFC-style doubled
-# quotes, null and empty text as empty fields, spaces kept as keyed.
-REPORT_CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-}
-
 
 def report_order(df: DataFrame, date_col: str, key_col: str) -> list[Column]:
     """Report order: date ascending with nulls last, then key, then the remaining
@@ -39,14 +26,15 @@ def report_order(df: DataFrame, date_col: str, key_col: str) -> list[Column]:
 
 def write_exception_report(report: DataFrame, path: str, date_col: str = "mission_date",
                            key_col: str = "Mission ID") -> bool:
-    """Write report rows as headered CSV part files under ``path`` in report order,
-    only when there are rows. Returns whether anything was written (an existing
-    older report at ``path`` is then left as it was)."""
+    """Write the report as CSV under ``path``, only when there are rows: the lines of
+    :func:`csv_lines` in part files that, joined in name order, are the file with its one
+    header. Returns whether anything was written (an existing older report at ``path``
+    is then left as it was)."""
     if report.isEmpty():
         return False
-    order = report_order(report, date_col, key_col)
-    ordered = report.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
-    ordered.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    lines = csv_lines(report, report_order(report, date_col, key_col))
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
+    ordered.write.mode("overwrite").text(path)
     return True
 
 
@@ -55,7 +43,7 @@ def double_text(value: Column) -> Column:
     ``.0`` on whole numbers (``15000.0``, ``0.365``, ``12345678.0``). Plain
     notation is used from 1e-4 up to 1e16; outside that range the scientific form
     of the JVM is kept."""
-    plain = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.regexp_replace(value.cast("decimal(38,22)").cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     magnitude = F.abs(value)
     in_range = (magnitude >= 1e-4) & (magnitude < 1e16)

@@ -109,10 +109,10 @@ def test_patch_and_backfill_listings(spark, edge_dir):
     assert floats == [-5]
 
 
-def test_inline_names_when_lookup_is_too_big(spark, edge_dir, monkeypatch):
+def test_names_joined_by_shuffle_when_the_lookup_is_large(spark, edge_dir, monkeypatch):
     import sortiekit.operators.cleaning as cleaning
 
     expected = sorted(map(tuple, missions.clean_missions_table(spark, edge_dir).collect()), key=repr)
-    monkeypatch.setattr(cleaning, "MAX_NAME_LOOKUP", 3)
+    monkeypatch.setattr(cleaning, "broadcast_if_small", lambda df: df)
     got = sorted(map(tuple, missions.clean_missions_table(spark, edge_dir).collect()), key=repr)
     assert got == expected

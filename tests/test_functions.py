@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sortiekit.functions.names import strip_whitespace
 from sortiekit.functions.csvtext import field_count, null_if_na, parse_double, parse_integer, split_fields, unquote
 from sortiekit.functions.dates import parse_mission_date
 from sortiekit.functions.names import (
@@ -153,3 +154,8 @@ def test_csv_split_round_trips_random_fields(spark):
     by_line = {r["line"]: (r["n"], r["f"]) for r in got}
     for line, fields in rows:
         assert by_line[line] == (len(fields), fields), line
+
+
+def test_outer_unicode_spaces_are_removed(spark):
+    df = spark.createDataFrame([("\u00a0\u2003 B 17\t\u00a0",)], "raw string")
+    assert df.select(strip_whitespace("raw")).first()[0] == "B 17"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sortiekit.operators.cleaning import REPORT_COLUMNS
 from sortiekit.plans import etl, missions
-from sortiekit.sources.sinks import ServingTarget, replace_table, scan_table, write_exception_report
+from sortiekit.sources.sinks import ServingTarget, double_text, replace_table, scan_table, write_exception_report
 
 
 def test_report_written_only_with_rows(spark, sf0001, scratch):
@@ -19,13 +19,19 @@ def test_report_written_only_with_rows(spark, sf0001, scratch):
     assert not os.path.exists(empty)
     path = os.path.join(scratch, "report")
     assert write_exception_report(report, path) is True
-    lines = []
-    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
-        with open(part, newline="") as f:
-            rows = list(csv.reader(f))
-        assert rows[0] == list(REPORT_COLUMNS)
-        lines += rows[1:]
-    assert len(lines) == report.count()
+    text = ""
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, newline="", encoding="utf-8") as f:
+            text += f.read()
+    expected = etl.anomaly_report_file(spark, sf0001).orderBy("line_no").collect()
+    assert text == "".join(r["line"] + "\n" for r in expected)
+    assert text.count("Mission ID") == 1
+
+
+def test_double_text_keeps_every_digit(spark):
+    values = [0.0012345678901234567, 12345678.0, 0.365, 15000.0, 1.5e-4]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [float(r[0]) for r in df.select(double_text(F.col("v"))).collect()] == values
 
 
 def test_report_file_lines_read_back(spark, sf0001):
@@ -65,7 +71,7 @@ def test_etl_job_writes_both_sinks(spark, sf0001, scratch):
     report = os.path.join(scratch, "report")
     result = etl.run_mission_etl(spark, os.path.join(sf0001, "mission_records.parquet"),
                                  os.path.join(sf0001, "name_rules.parquet"), report, target)
-    assert result.report_written and glob.glob(os.path.join(report, "part-*.csv"))
+    assert result.report_written and glob.glob(os.path.join(report, "part-*"))
     first = sorted(map(tuple, scan_table(spark, target).collect()), key=repr)
     etl.run_mission_etl(spark, os.path.join(sf0001, "mission_records.parquet"),
                         os.path.join(sf0001, "name_rules.parquet"), report, target)
