@@ -36,6 +36,9 @@ SKETCH_BITS = 20
 SLICE = 1 << 12
 # Bits of a set's signature, in words of 64: each tells whether an odd number of n-grams fall on it.
 SIGNATURE_WORDS = 8
+# Up to this many texts on an n-gram, pairs are listed first and signatures fetched for distinct pairs.
+# Texts on more frequent ones carry their signature into the join, which then emits few pairs.
+FEW_TEXTS = 32
 
 _PROFILE = "id {id}, n_shingles long, digest binary, centrality double, prefix array<long>, signature array<long>"
 
@@ -83,9 +86,7 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
                            F.col("hub.n_shingles").alias("n2"), F.col("hub.pos").alias("pos2"))
     to_hub = to_hub.where((F.col("id") != F.col("id2")) & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
     signatures = first.select("id", "signature")
-    to_hub = to_hub.select("id", "n_shingles", "id2", "n2").distinct().join(signatures, "id").join(
-        signatures.select(F.col("id").alias("id2"), F.col("signature").alias("signature2")), "id2")
-    links = stored(_verified(texts, to_hub.where(_may_agree("n_shingles", "n2", percent)), ngram, percent), "ngram-links")
+    links = stored(_verified(texts, _agreeing(to_hub, signatures, percent), ngram, percent), "ngram-links")
 
     groups = link_components(links)
     labelled = shared.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -93,17 +94,32 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     # N-grams whose texts are all in one component are done. In the others, the label of the
     # most frequent component needs no comparison with itself.
     per_label = labelled.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = per_label.groupBy("gram").agg(F.count(F.lit(1)).alias("labels"), F.max_by(
-        "label", F.struct("n", "label")).alias("main")).where("labels > 1").select("gram", "main")
-    open_grams = stored(labelled.join(mixed, "gram").join(signatures, "id"), "ngram-open")
-    right = open_grams.select("gram", *(F.col(c).alias(f"{c}2") for c in ("id", "pos", "label", "signature")),
-                              F.col("n_shingles").alias("n2"))
-    rest = open_grams.where("label != main").join(right, "gram").where(
-        (F.col("label") != F.col("label2")) & ((F.col("label2") == F.col("main")) | (F.col("id") < F.col("id2")))
-        & _may_reach("n_shingles", "pos", "n2", "pos2", percent) & _may_agree("n_shingles", "n2", percent))
+    mixed = per_label.groupBy("gram").agg(F.count(F.lit(1)).alias("labels"), F.sum("n").alias("texts"), F.max_by(
+        "label", F.struct("n", "label")).alias("main")).where("labels > 1").drop("labels")
+    open_grams = stored(labelled.join(mixed, "gram"), "ngram-open")
+    few = _open_pairs(open_grams.where(F.col("texts") <= FEW_TEXTS), percent)
+    many = _open_pairs(open_grams.where(F.col("texts") > FEW_TEXTS).join(signatures, "id"), percent).where(
+        _may_agree("n_shingles", "n2", percent))
+    rest = _agreeing(few, signatures, percent).select("id", "id2").unionByName(many.select("id", "id2"))
     return links.unionByName(_verified(texts, rest, ngram, percent))
 
 
+def _open_pairs(open_grams: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts on one n-gram that are in different components and may be similar."""
+    right = open_grams.drop("main", "texts").withColumnRenamed("n_shingles", "n2").withColumnsRenamed(
+        {c: f"{c}2" for c in ("id", "pos", "label", "signature")})
+    return open_grams.where("label != main").join(right, "gram").where(
+        (F.col("label") != F.col("label2")) & ((F.col("label2") == F.col("main")) | (F.col("id") < F.col("id2")))
+        & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
+
+
+def _agreeing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs whose signatures, fetched by id, allow them to be similar."""
+    found = pairs.select("id", "n_shingles", "id2", "n2").distinct().join(signatures, "id").join(
+        signatures.select(F.col("id").alias("id2"), F.col("signature").alias("signature2")), "id2")
+    return found.where(_may_agree("n_shingles", "n2", percent))
+
+
 def _may_reach(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
     """Length filter, and positional filter for a shared n-gram at two prefix positions."""
     a, b, i, j = F.col(n1), F.col(n2), F.col(pos1), F.col(pos2)

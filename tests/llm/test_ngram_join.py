@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from sortiekit.llm import ngram_join
 from sortiekit.llm.ngram_join import ngram_components
 
 
@@ -23,8 +24,9 @@ def brute_force(rows, ngram, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("ngram,percent", [(3, 90), (5, 80), (2, 50)])
-def test_same_components_as_all_pairs(spark, ngram, percent):
+@pytest.mark.parametrize("ngram,percent,few_texts", [(3, 90, 32), (5, 80, 1), (2, 50, 4)])
+def test_same_components_as_all_pairs(spark, monkeypatch, ngram, percent, few_texts):
+    monkeypatch.setattr(ngram_join, "FEW_TEXTS", few_texts)
     rng = random.Random(ngram)
     words = [f"w{k}" for k in range(300)]
     rows = []
