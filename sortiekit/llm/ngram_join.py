@@ -36,11 +36,15 @@ SKETCH_BITS = 20
 SLICE = 1 << 12
 # Bits of a set's signature, in words of 64: each tells whether an odd number of n-grams fall on it.
 SIGNATURE_WORDS = 8
+# Long texts fill those bits. Sets of this many n-grams have a second, wide signature.
+LONG_SET = 500
+WIDE_WORDS = 64
 # Up to this many texts on an n-gram, pairs are listed first and signatures fetched for distinct pairs.
 # Texts on more frequent ones carry their signature into the join, which then emits few pairs.
 FEW_TEXTS = 32
 
-_PROFILE = "id {id}, n_shingles long, digest binary, centrality double, prefix array<long>, signature array<long>"
+_PROFILE = ("id {id}, n_shingles long, digest binary, centrality double, prefix array<long>, signature array<long>, "
+            "wide array<long>")
 
 
 def ngram_components(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5,
@@ -85,7 +89,7 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     to_hub = shared.select("id", "n_shingles", "pos", F.col("hub.id").alias("id2"),
                            F.col("hub.n_shingles").alias("n2"), F.col("hub.pos").alias("pos2"))
     to_hub = to_hub.where((F.col("id") != F.col("id2")) & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
-    signatures = first.select("id", "signature")
+    signatures = first.select("id", "signature", "wide")
     links = stored(_verified(texts, _agreeing(to_hub, signatures, percent), ngram, percent), "ngram-links")
 
     groups = link_components(links)
@@ -98,9 +102,10 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
         "label", F.struct("n", "label")).alias("main")).where("labels > 1").drop("labels")
     open_grams = stored(labelled.join(mixed, "gram"), "ngram-open")
     few = _open_pairs(open_grams.where(F.col("texts") <= FEW_TEXTS), percent)
-    many = _open_pairs(open_grams.where(F.col("texts") > FEW_TEXTS).join(signatures, "id"), percent).where(
-        _may_agree("n_shingles", "n2", percent))
-    rest = _agreeing(few, signatures, percent).select("id", "id2").unionByName(many.select("id", "id2"))
+    many = _open_pairs(open_grams.where(F.col("texts") > FEW_TEXTS).join(signatures.drop("wide"), "id"),
+                       percent).where(_may_agree("signature", percent))
+    ends = ["id", "n_shingles", "id2", "n2"]
+    rest = _agreeing(few.select(ends).unionByName(many.select(ends)), signatures, percent)
     return links.unionByName(_verified(texts, rest, ngram, percent))
 
 
@@ -116,8 +121,9 @@ def _open_pairs(open_grams: DataFrame, percent: int) -> DataFrame:
 def _agreeing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose signatures, fetched by id, allow them to be similar."""
     found = pairs.select("id", "n_shingles", "id2", "n2").distinct().join(signatures, "id").join(
-        signatures.select(F.col("id").alias("id2"), F.col("signature").alias("signature2")), "id2")
-    return found.where(_may_agree("n_shingles", "n2", percent))
+        signatures.withColumnsRenamed({c: f"{c}2" for c in signatures.columns}), "id2")
+    return found.where(_may_agree("signature", percent)).where(
+        F.col("wide").isNull() | F.col("wide2").isNull() | _may_agree("wide", percent))
 
 
 def _may_reach(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
@@ -127,11 +133,11 @@ def _may_reach(n1: str, pos1: str, n2: str, pos2: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * most >= percent * (a + b))
 
 
-def _may_agree(n1: str, n2: str, percent: int) -> Column:
+def _may_agree(signature: str, percent: int) -> Column:
     """Suffix filter: whether the signatures allow the sets to be similar."""
-    differing = sum((F.bit_count(F.col("signature")[k].bitwiseXOR(F.col("signature2")[k]))
-                     for k in range(SIGNATURE_WORDS)), F.lit(0))
-    return (100 + percent) * differing <= (100 - percent) * (F.col(n1) + F.col(n2))
+    differing = F.aggregate(F.zip_with(signature, f"{signature}2", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("n2"))
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, ngram: int, percent: int) -> DataFrame:
@@ -192,22 +198,27 @@ def _profiler(ngram: int, percent: int, counts):
                     n = len(grams)
                     frequency = table[grams >> np.uint64(64 - SKETCH_BITS)]
                     length = n - -(-percent * n // 100) + 1 if n else 0
-                    bits = np.bincount((grams % np.uint64(64 * SIGNATURE_WORDS)).astype(np.int64),
-                                       minlength=64 * SIGNATURE_WORDS) & 1
                     rows.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
                                  float(frequency.mean()) if n else 0.0, _rarest(grams, frequency, length),
-                                 np.packbits(bits.astype(np.uint8)).view(np.int64)))
-                n, digest, centrality, prefix, signature = zip(*rows)
+                                 _signature(grams, SIGNATURE_WORDS),
+                                 _signature(grams, WIDE_WORDS) if n >= LONG_SET else None))
+                n, digest, centrality, prefix, signature, wide = zip(*rows)
                 lengths = np.cumsum([0, *map(len, prefix)], dtype=np.int32)
                 prefix = pa.ListArray.from_arrays(lengths, np.concatenate(prefix).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first_row, len(block)), pa.array(n, pa.int64()),
                      pa.array(digest, pa.binary()), pa.array(centrality, pa.float64()), prefix,
-                     pa.array(signature, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "digest", "centrality", "prefix", "signature"])
+                     pa.array(signature, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "digest", "centrality", "prefix", "signature", "wide"])
     return profile
 
 
+def _signature(grams: np.ndarray, words: int) -> np.ndarray:
+    """For each of 64 * ``words`` hash buckets a bit: whether an odd number of n-grams fall on it."""
+    odd = np.bincount((grams % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _rarest(grams: np.ndarray, frequency: np.ndarray, length: int) -> np.ndarray:
     """The first ``length`` n-grams by (frequency, hash)."""
     return grams[np.argsort(frequency, kind="stable")[:length]]

@@ -27,6 +27,7 @@ def brute_force(rows, ngram, percent):
 @pytest.mark.parametrize("ngram,percent,few_texts", [(3, 90, 32), (5, 80, 1), (2, 50, 4)])
 def test_same_components_as_all_pairs(spark, monkeypatch, ngram, percent, few_texts):
     monkeypatch.setattr(ngram_join, "FEW_TEXTS", few_texts)
+    monkeypatch.setattr(ngram_join, "LONG_SET", 40)
     rng = random.Random(ngram)
     words = [f"w{k}" for k in range(300)]
     rows = []
