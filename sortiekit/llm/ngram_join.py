@@ -80,13 +80,16 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     """Links (a, b) between classes that suffice to connect all similar ones."""
     first = profiles.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"], "left_semi")
     first = first.dropDuplicates(["id", "digest"])
-    grams = first.select("id", "n_shingles", "centrality", F.posexplode("prefix").alias("pos", "gram"))
-    # Only n-grams in two or more prefixes can produce a candidate.
-    hubs = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max_by(
-        F.struct("id", "n_shingles", "pos"), F.struct("centrality", "id")).alias("hub")).where("n > 1")
-    shared = stored(grams.join(hubs.drop("n"), "gram"), "ngram-shared")
-
-    to_hub = shared.select("id", "n_shingles", "pos", F.col("hub.id").alias("id2"),
+    grams = first.select("id", F.posexplode("prefix").alias("pos", "gram"))
+    # Only n-grams in two or more prefixes can produce a candidate. Most occur in one, so the
+    # shuffles over all of them carry little more than the n-gram.
+    common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    shared = stored(grams.join(common, "gram", "left_semi").join(
+        first.select("id", "n_shingles", "centrality"), "id"), "ngram-shared")
+    hubs = shared.groupBy("gram").agg(F.max_by(
+        F.struct("id", "n_shingles", "pos"), F.struct("centrality", "id")).alias("hub"))
+
+    to_hub = shared.join(hubs, "gram").select("id", "n_shingles", "pos", F.col("hub.id").alias("id2"),
                            F.col("hub.n_shingles").alias("n2"), F.col("hub.pos").alias("pos2"))
     to_hub = to_hub.where((F.col("id") != F.col("id2")) & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
     signatures = first.select("id", "signature", "wide")
