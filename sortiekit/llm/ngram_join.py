@@ -175,20 +175,25 @@ def ngram_counts(texts: DataFrame, ngram: int) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[k] = totals.get(k, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                totals[k] = totals.get(k, 0) + _slice_counts(counts.as_buffer())
         yield _slices(totals)
 
     schema = "slice int, counts binary"
     rows = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
     table = np.zeros(1 << SKETCH_BITS, np.int64)
     for k, counts in rows:
-        table[k * SLICE:(k + 1) * SLICE] = np.frombuffer(counts, np.int64)
+        table[k * SLICE:(k + 1) * SLICE] = _slice_counts(counts)
     return table
 
 
 def _slices(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(
-        [np.ascontiguousarray(v).tobytes() for v in totals.values()], pa.binary())], ["slice", "counts"])
+        [pa.compress(np.ascontiguousarray(v), "zstd", asbytes=True) for v in totals.values()], pa.binary())], [
+            "slice", "counts"])
+
+
+def _slice_counts(compressed: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(pa.decompress(compressed, 8 * SLICE, "zstd"), np.int64)
 
 
 def _profiler(ngram: int, percent: int, counts):
