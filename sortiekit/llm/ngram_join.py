@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from sortiekit.llm.bytetext import SPACE_SEPARATED, find_words, shingle_sets, text_blocks
 from sortiekit.llm.storage import stored
 from sortiekit.operators.graph import link_components
+from sortiekit.operators.joins import broadcast_if_small
 
 SKETCH_BITS = 20
 SLICE = 1 << 12
@@ -92,8 +93,7 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
     to_hub = shared.join(hubs, "gram").select("id", "n_shingles", "pos", F.col("hub.id").alias("id2"),
                            F.col("hub.n_shingles").alias("n2"), F.col("hub.pos").alias("pos2"))
     to_hub = to_hub.where((F.col("id") != F.col("id2")) & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
-    signatures = first.select("id", "signature", "wide")
-    links = stored(_verified(texts, _agreeing(to_hub, signatures, percent), ngram, percent), "ngram-links")
+    links = stored(_verified(texts, _agreeing(to_hub, profiles, percent), ngram, percent), "ngram-links")
 
     groups = link_components(links)
     labelled = shared.join(groups, F.col("id") == F.col("node"), "left").select(
@@ -105,10 +105,10 @@ def _linked_classes(texts: DataFrame, profiles: DataFrame, classes: DataFrame, n
         "label", F.struct("n", "label")).alias("main")).where("labels > 1").drop("labels")
     open_grams = stored(labelled.join(mixed, "gram"), "ngram-open")
     few = _open_pairs(open_grams.where(F.col("texts") <= FEW_TEXTS), percent)
-    many = _open_pairs(open_grams.where(F.col("texts") > FEW_TEXTS).join(signatures.drop("wide"), "id"),
-                       percent).where(_may_agree("signature", percent))
+    many = _open_pairs(open_grams.where(F.col("texts") > FEW_TEXTS).join(
+        first.select("id", "signature"), "id"), percent).where(_may_agree("signature", percent))
     ends = ["id", "n_shingles", "id2", "n2"]
-    rest = _agreeing(few.select(ends).unionByName(many.select(ends)), signatures, percent)
+    rest = _agreeing(few.select(ends).unionByName(many.select(ends)), profiles, percent)
     return links.unionByName(_verified(texts, rest, ngram, percent))
 
 
@@ -121,9 +121,13 @@ def _open_pairs(open_grams: DataFrame, percent: int) -> DataFrame:
         & _may_reach("n_shingles", "pos", "n2", "pos2", percent))
 
 
-def _agreeing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+def _agreeing(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose signatures, fetched by id, allow them to be similar."""
-    found = pairs.select("id", "n_shingles", "id2", "n2").distinct().join(signatures, "id").join(
+    pairs = stored(pairs.select("id", "n_shingles", "id2", "n2").distinct(), "ngram-candidates")
+    ends = pairs.select("id").union(pairs.select("id2")).distinct()
+    signatures = profiles.select("id", "digest", "signature", "wide").join(
+        broadcast_if_small(ends), "id", "left_semi").dropDuplicates(["id", "digest"]).drop("digest")
+    found = pairs.join(signatures, "id").join(
         signatures.withColumnsRenamed({c: f"{c}2" for c in signatures.columns}), "id2")
     return found.where(_may_agree("signature", percent)).where(
         F.col("wide").isNull() | F.col("wide2").isNull() | _may_agree("wide", percent))
