@@ -118,7 +118,8 @@ clean AS (
            f.fragmentation_devices_weight_tons, f.total3 AS total_weight_tons, f.mtype AS mission_type,
            f.theater, f.unit_id, f.target_city, f.target_type, f.target_latitude, f.target_longitude,
            f.attacking_aircraft, f.entered_at, f.mission_date AS raw_mission_date,
-           f.target_country AS raw_target_country, f.aircraft_series AS raw_aircraft_series,
+           f.country AS raw_country, f.target_country AS raw_target_country,
+           f.aircraft_series AS raw_aircraft_series,
            f.csum AS component_sum, f.is_patched AS patched,
            f.high_explosives_weight_tons AS he_before, f.total_weight_tons AS total_before,
            f.total2 AS total_before_backfill,

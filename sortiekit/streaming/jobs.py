@@ -134,9 +134,11 @@ ALERT_COLUMNS = ("mission_id", "entered_at", "target_country", "aircraft_series"
 def alert_state(stream: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per mission id, the flagged row with the smallest ``entered_at`` (ties by
     every raw column, nulls first), kept in streaming state."""
-    flagged = clean_rows(stream, rules, names="none").where(F.col("is_anomaly"))
-    raw_cols = [F.col(f"raw_{c}") if c in ("mission_date", "target_country", "aircraft_series") else F.col(c)
-                for c in RAW_COLUMNS if c != "entered_at"]
+    rows = stream.withColumn("raw_country", F.col("country"))
+    flagged = clean_rows(rows, rules, names="none").where(F.col("is_anomaly"))
+    raw = {c: f"raw_{c}" for c in ("mission_date", "country", "target_country", "aircraft_series")}
+    raw |= {HE: "he_before", TOTAL: "total_before"}
+    raw_cols = [F.col(raw.get(c, c)) for c in RAW_COLUMNS if c != "entered_at"]
     key = F.struct(F.col("entered_at"), *raw_cols, F.col("raw_target_country").alias("_target"),
                    F.col("raw_aircraft_series").alias("_aircraft"), F.col("component_sum").alias("_sum"),
                    F.col(TOTAL).alias("_total"))
@@ -148,21 +150,32 @@ def alert_state(stream: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def run_anomaly_alerts(stream: DataFrame, rules: CleaningRules, log_path: str, checkpoint: str) -> StreamingQuery:
-    """Raise one alert per mission id. A micro-batch writes the alerts it raised or
-    revised under ``log_path/batch_id=N`` (overwritten on replay); the current
-    alert of an id is its newest entry (:func:`read_alerts`)."""
+    """Raise one alert per mission id, ever: ``log_path/raised`` gets an id in the
+    micro-batch that first flags it (:func:`read_raised_alerts`). A row keyed earlier may
+    arrive later and revise an alert; its current details are the newest entry under
+    ``log_path/details`` (:func:`read_alerts`). A replayed batch overwrites its own entries."""
     state = alert_state(stream, rules)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).drop("batch_id") \
-            .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        spark, details = batch.sparkSession, f"{log_path}/details/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(details)
+        new = spark.read.schema(batch.schema).parquet(details).select("mission_id")
+        if batch_id > 0:
+            earlier = read_raised_alerts(spark, log_path).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier, "mission_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{log_path}/raised/batch_id={batch_id}")
 
     return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
+def read_raised_alerts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every alert raised so far, once: mission_id and the batch_id that raised it."""
+    return spark.read.parquet(f"{log_path}/raised")
+
+
 def read_alerts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current alerts: per mission id, the entry of the newest batch."""
-    log = spark.read.parquet(log_path)
+    """Current details of all alerts: per mission id, the entry of the newest batch."""
+    log = spark.read.parquet(f"{log_path}/details")
     best = log.groupBy("mission_id").agg(
         F.max(F.struct("batch_id", *[F.col(c) for c in ALERT_COLUMNS[1:]])).alias("_a"))
     return best.select("mission_id", *[F.col(f"_a.{c}").alias(c) for c in ALERT_COLUMNS[1:]])

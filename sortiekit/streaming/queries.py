@@ -73,7 +73,7 @@ STREAMING_ANOMALY_ALERTS_SQL = CLEAN_MISSIONS_SQL + """
 SELECT mission_id, CAST(entered_at AS TIMESTAMP) AS entered_at, raw_target_country AS target_country,
        raw_aircraft_series AS aircraft_series, component_sum, total_weight_tons
 FROM (SELECT *, row_number() OVER (PARTITION BY mission_id ORDER BY entered_at, raw_mission_date NULLS FIRST,
-          theater NULLS FIRST, country NULLS FIRST, unit_id NULLS FIRST, raw_aircraft_series NULLS FIRST,
+          theater NULLS FIRST, raw_country NULLS FIRST, unit_id NULLS FIRST, raw_aircraft_series NULLS FIRST,
           raw_target_country NULLS FIRST, target_city NULLS FIRST, target_type NULLS FIRST,
           target_latitude NULLS FIRST, target_longitude NULLS FIRST, attacking_aircraft NULLS FIRST,
           he_before NULLS FIRST, incendiary_devices_weight_tons NULLS FIRST,

@@ -74,6 +74,32 @@ def test_alerts_one_per_mission(spark, sf0001, scratch):
     assert len(ids) == len(set(ids)) == report
 
 
+def test_alert_is_raised_once_and_ties_compare_raw_values(spark, sf0001, scratch):
+    cols = [f.name for f in MISSION_RECORD_SCHEMA.fields]
+
+    def row(i, country, target, when):
+        d = dict.fromkeys(cols) | dict(mission_id=i, mission_date="8/1/1944", country=country, aircraft_series="B17",
+                                       target_country=target, high_explosives_weight_tons=2.0,
+                                       total_weight_tons=9.0, entered_at=when)
+        return tuple(d[c] for c in cols)
+
+    # Made-up rows that all disagree with their total. Two tie on the keying time, and a
+    # missing country comes before any other.
+    may, april = dt.datetime(2025, 5, 1), dt.datetime(2025, 4, 1)
+    src, log, ckpt = (os.path.join(scratch, n) for n in ("src", "log", "ckpt"))
+    r = rules(spark, sf0001)
+    write_part(spark, [row(1, "CHINA", "JAPAN", may), row(1, None, "GERMANY", may)], src, "p1")
+    jobs.run_anomaly_alerts(jobs.mission_stream(spark, src + "/*"), r, log, ckpt)
+    assert [x["target_country"] for x in jobs.read_alerts(spark, log).collect()] == ["GERMANY"]
+    # After a restart, an earlier-keyed row revises the alert without raising it again.
+    write_part(spark, [row(1, "USA", "ITALY", april), row(2, "USA", "FRANCE", may)], src, "p2")
+    jobs.run_anomaly_alerts(jobs.mission_stream(spark, src + "/*"), r, log, ckpt)
+    jobs.run_anomaly_alerts(jobs.mission_stream(spark, src + "/*"), r, log, ckpt)
+    found = {x["mission_id"]: x["target_country"] for x in jobs.read_alerts(spark, log).collect()}
+    assert found == {1: "ITALY", 2: "FRANCE"}
+    assert sorted(x["mission_id"] for x in jobs.read_raised_alerts(spark, log).collect()) == [1, 2]
+
+
 def test_watermark_drops_late_rows(spark, sf0001, scratch):
     cols = [f.name for f in MISSION_RECORD_SCHEMA.fields]
 
