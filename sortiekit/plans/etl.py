@@ -61,11 +61,9 @@ def anomaly_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean rows into a Parquet serving table under the shared scratch
-    folder (twice, to show a load replaces rather than appends) and read it back."""
+    folder and read it back."""
     target = ServingTarget("parquet", scratch_path(spark, "serving"))
-    clean = clean_table(enriched_missions(spark, data_dir))
-    replace_table(clean, target)
-    replace_table(clean, target)
+    replace_table(clean_table(enriched_missions(spark, data_dir)), target)
     return scan_table(spark, target)
 
 
