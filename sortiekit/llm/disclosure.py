@@ -78,7 +78,7 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(
         kind("email", text.contains("@"), joined, _EMAIL, lambda v: F.lit(True)),
         kind("ip", text.rlike(r"[0-9]\.[0-9]"), text, _IP, lambda v: v.rlike(rf"^{_BYTE}\.{_BYTE}\.{_BYTE}\.{_BYTE}$")),
-        kind("card", text.rlike("[0-9][0-9 -]{12}[0-9]"), grouped, _CARD,
+        kind("card", text.rlike("[0-9]([ -]?[0-9]){13}"), grouped, _CARD,
              lambda v: F.length(digits(v)).between(14, 19) & _luhn(digits(v))),
         kind("phone", text.contains("+"), text, _PHONE, lambda v: F.length(digits(v)).between(10, 15))))
 

@@ -33,6 +33,7 @@ def test_same_spans_as_plain_patterns(spark):
     rng = random.Random(3)
     texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 14))) for _ in range(5000)]
     texts += [None, "", "1 " * 9_000, "a." * 600 + "@" + "b." * 900 + "c", "9" * 9_000]
+    texts += ["pay " + joint.join("4111111111111111") + " now" for joint in " -"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)
     for r in df.select("id", personal_data(F.col("text")).alias("s")).collect():
         assert [(s.start, s.rank, s.end) for s in r.s] == expected(texts[r.id]), repr(texts[r.id])[:200]
