@@ -4,7 +4,7 @@ Email addresses, IPv4 addresses, payment cards and phone numbers are found by pa
 them is not enough where a word beside them reveals them: a name that hardly ever occurs but
 next to one address. How much a word tells about an entity is its pointwise mutual information
 with it over the whole corpus, as a share of the information content of the entity itself.
-Words that reach the disclosure threshold are marked too.
+Words that reach the disclosure threshold are marked too, wherever they occur in the corpus.
 """
 
 from __future__ import annotations
@@ -36,9 +36,10 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """All matches with their places in characters: array of (start, end, value)."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    regex = F.lit(pattern)
+    parts = F.arrays_zip(F.split(text, regex, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
     def add(before: Column, part: Column) -> Column:
@@ -98,7 +99,7 @@ def _nearby_words(text: Column, span: Column) -> Column:
 
 def find_disclosures(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                      threshold: float = DISCLOSURE) -> DataFrame:
-    """Personal data of every whole text, and the words beside it that disclose it.
+    """Personal data of every whole text, and all occurrences of the words that disclose some.
 
     Returns one row per input row: the id, and ``spans``, an array of (start, rank, kind, end,
     value) by start and rank, where disclosing words have the kind ``term``. Null texts have no
@@ -114,15 +115,34 @@ def find_disclosures(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     mentions = found.where(F.size("spans") > 0).select("id", "key", F.explode("near").alias("m")).select(
         "id", "key", "m.entity", F.xxhash64("m.words.value").alias("context"), F.explode("m.words").alias("word"))
     disclosing = _disclosing(docs.select(text.alias("text")), found, mentions, threshold)
-    terms = mentions.join(disclosing, (F.col("entity") == F.col("e")) & (F.col("word.value") == F.col("term"))).groupBy(
-        F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_set(F.struct(
+    disclosing = stored(disclosing, "disclosing-terms")
+    beside = mentions.join(disclosing, (F.col("entity") == F.col("e")) & (F.col("word.value") == F.col("term"))).select(
+        "id", "key", "word")
+    everywhere = _occurrences(docs.select(F.col(id_col).alias("id"), text.alias("text")), disclosing.select("term").distinct())
+    terms = beside.unionByName(everywhere).groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
+        F.collect_set(F.struct(
             F.col("word.start").alias("start"), F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"),
-            F.col("word.end").alias("end"), F.col("word.value").alias("value"))).alias("terms"))
+            F.col("word.end").alias("end"), F.lower("word.value").alias("value"))).alias("terms"))
     rows = found.join(terms, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
-    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
+    # A word inside personal data goes with it.
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", outside)))
     return rows.select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
+def _occurrences(texts: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Every place where a text has a disclosing term as a whole word: rows (id, key, word)."""
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    words = texts.select("id", "key", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{N}]+"))).alias("word"))
+    # The words as the text writes them, in upper or lower case.
+    holding = words.join(broadcast_if_small(disclosing), F.lower("word") == F.col("term")).groupBy(
+        F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_set("word").alias("words"))
+    holding = broadcast_if_small(stored(holding, "disclosed-texts"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return texts.join(holding, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))).select(
+        "id", "key", F.explode(_matches(F.col("text"), pattern)).alias("word"))
+
+
 def _disclosing(texts: DataFrame, found: DataFrame, mentions: DataFrame, threshold: float) -> DataFrame:
     """Pairs (e, term) whose mutual information reaches the threshold."""
     together = mentions.select("entity", F.col("word.value").alias("term"), "id", "key", "context").distinct().groupBy(

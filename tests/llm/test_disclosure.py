@@ -54,5 +54,18 @@ def test_words_that_disclose(spark):
     assert "uillon" not in clean.first().t and "<term>" in clean.first().t and "<email> the" in clean.first().t
 
 
+def test_disclosing_words_are_marked_everywhere(spark):
+    rng = random.Random(5)
+    filler = lambda n: " ".join(rng.choice(["the", "report", "and", "meeting", "was", "held"]) for _ in range(n))
+    far = filler(40)
+    rows = [(k, f"{filler(9)} Quillon {filler(2)} q.q@example.org the {far} QUILLON, xquillon") for k in range(20)]
+    rows += [(k, filler(30)) for k in range(100, 400)] + [(500, "Only Quillon came, quillon's idea")]
+    got = {r.doc_id: r.spans for r in find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        places = [m.span() for m in re.finditer(r"\bquillon\b", text, re.I)]
+        assert [(s.start, s.end) for s in got[i] if s.kind == "term"] == places
+    assert len(got[500]) == 2
+
+
 def test_no_rows(spark):
     assert find_disclosures(spark.createDataFrame([], "doc_id long, text string")).collect() == []
