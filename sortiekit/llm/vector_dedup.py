@@ -3,8 +3,9 @@
 Each pass hashes every vector with its own random hyperplanes, orders the vectors
 lexicographically by the concatenated hash bits, and compares each with a bounded window of
 neighbours. Similar vectors share long hash prefixes and so stand close together in some
-pass. The verified pairs of all passes are united into components. The number of passes
-follows from the number of vectors and the wanted recall.
+pass. The verified pairs of all passes are united into components. The number of passes and
+the window follow from the wanted recall and from how densely the vectors lie: where many are
+moderately alike, a pair must share more hash bits to stand within a window.
 
 Links are then counted exactly inside each component, block by block, so large groups of
 copies are complete although no window could hold them and no list of pairs is made.
@@ -12,6 +13,7 @@ copies are complete although no window could hold them and no list of pairs is m
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 
@@ -27,6 +29,11 @@ from sortiekit.operators.graph import link_components
 HASH_BITS = 63
 # Each vector is compared with this many neighbours on either side at least.
 WINDOW = 128
+# Where that takes more than MANY_PASSES, the window is widened up to WIDEST_WINDOW.
+MANY_PASSES = 48
+WIDEST_WINDOW = 1_024
+# The density is measured in this many passes.
+MEASURED_PASSES = 2
 # Expected share of isolated pairs, just at the threshold, that some pass brings together.
 RECALL = 0.995
 # Passes that are sorted in one shuffle.
@@ -48,13 +55,23 @@ def near_duplicates(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: s
     id_type = dict(rows.dtypes)["id"]
     unit = stored(rows.where(F.col("id").isNotNull() & F.col("v").isNotNull()).mapInArrow(
         _unit_vectors, f"id {id_type}, size int, v binary"), "unit-vectors")
-    passes = passes_needed(unit.count(), threshold)
+
+    def ordered(numbers: range) -> DataFrame:
+        hashed = unit.mapInArrow(_hasher(numbers), f"pass int, size int, hash long, id {id_type}, v binary")
+        return hashed.repartitionByRange("pass", "size", "hash").sortWithinPartitions("pass", "size", "hash")
+    window, passes = WINDOW, passes_needed(unit.count(), threshold)
+    if passes:
+        measured = ordered(range(MEASURED_PASSES)).mapInArrow(_shared_bits(threshold), "window int, bits int, n long")
+        crowded = measured.groupBy("window", "bits").agg(F.sum("n").alias("n")).collect()
+        for window in _windows():
+            dense = passes_for_density({r.bits: r.n for r in crowded if r.window == window}, threshold)
+            if dense <= MANY_PASSES:
+                break
+        passes = max(passes, dense)
     links = None
     for first in range(0, passes, PASSES_AT_ONCE):
         numbers = range(first, min(first + PASSES_AT_ONCE, passes))
-        hashed = unit.mapInArrow(_hasher(numbers), f"pass int, size int, hash long, id {id_type}, v binary")
-        ordered = hashed.repartitionByRange("pass", "size", "hash").sortWithinPartitions("pass", "size", "hash")
-        found = ordered.mapInArrow(_window_links(threshold), f"a {id_type}, b {id_type}").distinct()
+        found = ordered(numbers).mapInArrow(_window_links(threshold, window), f"a {id_type}, b {id_type}").distinct()
         links = found if links is None else links.unionByName(found)
     if links is None:
         links = vectors.sparkSession.createDataFrame([], f"a {id_type}, b {id_type}")
@@ -79,6 +96,25 @@ def passes_needed(count: int, threshold: float) -> int:
     return 1 if meets >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - meets))
 
 
+def passes_for_density(crowded: dict[int, int], threshold: float) -> int:
+    """Passes after which RECALL of the pairs at the threshold have met, if ``crowded`` says how
+    many vectors share so many leading hash bits with an unlike one a window away."""
+    bits, n = np.array(list(crowded), float), np.array(list(crowded.values()), float)
+    # One bit more tells such a vector from those beyond the window.
+    apart = 1 - (1 - math.acos(min(1.0, threshold)) / math.pi) ** (bits + 1)
+
+    def enough(passes: int) -> bool:
+        return (n * apart ** passes).sum() <= (1 - RECALL) * n.sum()
+    most = 1
+    while not enough(most):
+        most *= 2
+    return bisect.bisect_left(range(most + 1), True, lo=1, key=enough)
+
+
+def _windows() -> list[int]:
+    return [WINDOW << k for k in range((WIDEST_WINDOW // WINDOW).bit_length())]
+
+
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, out, sizes = [], [], []
@@ -118,18 +154,43 @@ def _hasher(passes: range):
     return hash_vectors
 
 
-def _window_links(threshold: float):
-    """Compare each run of WINDOW ordered vectors with itself and the run before it, and link
+def _shared_bits(threshold: float):
+    """For every window, how many ordered vectors share how many leading hash bits with the one a
+    window further on. Copies do not count: a window full of them is already linked."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            now = pa.Table.from_batches([batch])
+            both = now if before is None else pa.concat_tables([before, now]).combine_chunks()
+            old = both.num_rows - now.num_rows
+            before = both.slice(max(0, both.num_rows - WIDEST_WINDOW))
+            number, size, code = (both[c].to_numpy() for c in ("pass", "size", "hash"))
+            for window in _windows():
+                right = np.arange(max(old, window), both.num_rows)
+                right = right[(number[right] == number[right - window]) & (size[right] == size[right - window])]
+                counts = np.zeros(HASH_BITS + 1, np.int64)
+                for length in np.unique(size[right]):
+                    at = right[size[right] == length]
+                    x, y = (_matrix(both["v"].take(pa.array(i))) for i in (at - window, at))
+                    at = at[np.einsum("ij,ij->i", x, y) < threshold]
+                    shared = HASH_BITS - np.frexp((code[at] ^ code[at - window]).astype(float))[1]
+                    counts += np.bincount(np.maximum(shared, 0), minlength=HASH_BITS + 1)
+                bits = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bits), window, np.int32)), pa.array(
+                    bits.astype(np.int32)), pa.array(counts[bits])], ["window", "bits", "n"])
+    return measure
+
+
+def _window_links(threshold: float, window: int):
+    """Compare each run of ``window`` ordered vectors with itself and as many before it, and link
     every vector with the first one of its group among them."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
-            for at in range(0, batch.num_rows, WINDOW):
-                now = batch.slice(at, WINDOW)
-                if before is None:
-                    before = now.slice(0, 0)
-                both = pa.Table.from_batches([before, now]).combine_chunks()
-                before = now
+            for at in range(0, batch.num_rows, window):
+                now = pa.Table.from_batches([batch.slice(at, window)])
+                both = now if before is None else pa.concat_tables([before, now]).combine_chunks()
+                before = both.slice(max(0, both.num_rows - window))
                 keys = both.select(["pass", "size"]).group_by(["pass", "size"]).aggregate([])
                 for number, size in zip(keys["pass"].to_pylist(), keys["size"].to_pylist()):
                     part = both.filter(pc.and_(pc.equal(both["pass"], number), pc.equal(both["size"], size)))

@@ -39,6 +39,22 @@ def test_same_links_as_all_pairs(spark):
     assert sum(got[i] == expected[i] for i in got) >= 0.98 * len(got)
 
 
+def test_pairs_inside_a_dense_topic(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    n, size = 24_000, 64
+    noise = unit(rng.normal(size=(n, size)))
+    x = unit(np.sqrt(0.7) * unit(rng.normal(size=(1, size))) + np.sqrt(0.3) * noise)  # cosines around 0.7
+    pairs = 1_000
+    x[:pairs] = unit(x[pairs:2 * pairs] + 0.44 * unit(rng.normal(size=(pairs, size))))
+    linked = [np.flatnonzero(row >= 0.9) for row in x[:pairs] @ x.T]
+    wanted = {k for k, row in enumerate(linked) if len(row) > 1}
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id for r in near_duplicates(df.repartition(4)).where("n_links > 0").collect()}
+    assert len(wanted) > 500
+    assert len(wanted & got) >= 0.99 * len(wanted)
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_duplicates(df).collect() == []
