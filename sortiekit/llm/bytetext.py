@@ -22,6 +22,11 @@ _FOLD[ord("A"):ord("Z") + 1] += 32
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _FOLD[data]
+
+
 def word_table(separators: bytes) -> np.ndarray:
     """Byte table that lower-cases A-Z and maps separator bytes to zero."""
     table = _FOLD.copy()

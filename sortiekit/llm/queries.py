@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from sortiekit.llm.chat_format import format_conversations, parse_turns, unescape
 from sortiekit.llm.decontamination import contamination
 from sortiekit.llm.disclosure import KINDS, find_disclosures
+from sortiekit.llm.exact_dedup import exact_duplicates
+from sortiekit.llm.fill_in_middle import fill_in_middle, restored_text
 from sortiekit.llm.language_id import LanguageModel, fit_language_model, identify_language
 from sortiekit.llm.line_dedup import deduplicate_lines
 from sortiekit.llm.ngram_join import ngram_components
 from sortiekit.llm.packing import pack_documents
+from sortiekit.llm.storage import stored
+from sortiekit.llm.token_alignment import align_tokens, group_texts, link_agreement, linked_pairs
 from sortiekit.llm.token_shards import read_token_shards, write_token_shards
 from sortiekit.llm.tokens import default_tokenizer
 from sortiekit.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -117,3 +121,37 @@ def packing_digests(documents: DataFrame) -> DataFrame:
     pieces = pack_documents(documents, default_tokenizer("word_bpe_49k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs are."""
+    return alignment_digests(read_table(spark, data_dir, "documents"))
+
+
+def alignment_digests(documents: DataFrame) -> DataFrame:
+    aligned = align_tokens(documents, default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
+    written = group_texts(aligned).select("row", F.when(F.col("groups") == "", "").otherwise(
+        F.sha2("groups", 256)).alias("groups_sha256"))
+    sizes = aligned.select("row", F.col("id").alias("doc_id"), *(F.size(c).cast("long").alias(n) for c, n in (
+        ("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))))
+    agreement = link_agreement(aligned, stored(linked_pairs(aligned), "linked-pairs"))
+    return sizes.join(agreement, "row").join(written, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all documents with its text."""
+    return exact_duplicates(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def documents_with_middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, and restored again."""
+    return rearrangement_digests(read_table(spark, data_dir, "documents"))
+
+
+def rearrangement_digests(documents: DataFrame) -> DataFrame:
+    return fill_in_middle(documents).select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

@@ -1,9 +1,10 @@
-"""Token ids of many whole texts at once, with the ``tokenizers`` library.
+"""Token ids of many whole texts at once, with the ``tokenizers`` and ``sentencepiece`` libraries.
 
 Most words of a corpus repeat. Texts are cut where no token can span the cut, each distinct
 piece is encoded once per worker, and the ids are put together with numpy. This gives the
-ids of encoding each text as a whole, for byte-level BPE tokenizers whose pre-tokens are
-runs of letters, of digits or of other characters, with at most one space before them.
+ids of encoding each text as a whole, for BPE tokenizers whose pre-tokens are runs of letters,
+of digits or of other characters with at most one space before them, and for sentencepiece BPE
+models without a piece that goes on after a word's end.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sortiekit.llm.bytetext import Block
@@ -35,23 +38,34 @@ def default_tokenizer(name: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def corpus_tokenizer(path: str) -> CorpusTokenizer:
+def corpus_tokenizer(path: str, special_as_text: bool = False) -> CorpusTokenizer:
     """The tokenizer at ``path``, loaded once per worker."""
-    return CorpusTokenizer(path)
+    return CorpusTokenizer(path, special_as_text)
 
 
-class CorpusTokenizer:
-    """Encodes blocks of texts. Special tokens written in a text are ordinary text."""
+@lru_cache(maxsize=1)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The sentencepiece model at ``path``, loaded once per worker."""
+    return PieceTokenizer(path)
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+
+class CachedEncoder:
+    """Encodes blocks of texts piece by piece, each distinct piece once."""
+
+    def __init__(self) -> None:
         self.known: dict[bytes, bytes] = {}
-        self.letters = _Letters(self.tokenizer)
+
+    def cuts(self, block: Block) -> np.ndarray:
+        """Byte offsets at which the texts may be cut, from 0 to the end of the block."""
+        raise NotImplementedError
+
+    def piece_ids(self, piece: str) -> list[int]:
+        """Token ids of one piece."""
+        raise NotImplementedError
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block, and the offset of each text's first id (one more at the end)."""
-        cuts = _safe_cuts(block)
+        cuts = self.cuts(block)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
             None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(block.data))]).dictionary_encode()
         codes = pieces.indices.to_numpy()
@@ -72,16 +86,53 @@ class CorpusTokenizer:
     def _remember(self, piece: bytes) -> bytes:
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        text = piece.decode("utf-8", "replace")
-        word = self.letters.pre_token(text)
-        if word is None:
-            found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            found = [token.id for token in self.tokenizer.model.tokenize(word)]
-        ids = self.known[piece] = array("I", found).tobytes()
+        ids = self.known[piece] = array("I", self.piece_ids(piece.decode("utf-8", "replace"))).tobytes()
         return ids
 
 
+class CorpusTokenizer(CachedEncoder):
+    """A tokenizer of the ``tokenizers`` library.
+
+    As in the library, a special token written in a text is that token, or ordinary text if
+    ``special_as_text`` is set.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.letters = _Letters(self.tokenizer)
+        self.whole = [] if special_as_text else [
+            token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def cuts(self, block: Block) -> np.ndarray:
+        return _safe_cuts(block, self.whole)
+
+    def piece_ids(self, piece: str) -> list[int]:
+        word = self.letters.pre_token(piece)
+        if word is None:
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
+
+class PieceTokenizer(CachedEncoder):
+    """A sentencepiece model that puts a space before each text. Blocks hold the texts with it."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self.model = SentencePieceProcessor(model_file=path)
+        self.space = self.model.piece_to_id("\u2581")
+
+    def cuts(self, block: Block) -> np.ndarray:
+        # Every piece begins with the space that the model puts before it.
+        cuts = _safe_cuts(block)
+        inside = cuts[(cuts > 0) & (cuts < len(block.data))]
+        return np.unique(np.concatenate([inside[block.data[inside] == 32], block.offsets])).astype(np.int64)
+
+    def piece_ids(self, piece: str) -> list[int]:
+        return self.model.encode(piece[1:]) if len(piece) > 1 else [self.space]
+
+
 class _Letters(dict):
     """How the tokenizer rewrites single Western letters before BPE, asked of it once each.
 
@@ -111,13 +162,14 @@ class _Letters(dict):
         return (self.space if match[1] else "") + match[2].translate(self)
 
 
-def _safe_cuts(block: Block) -> np.ndarray:
+def _safe_cuts(block: Block, whole: Sequence[bytes] = ()) -> np.ndarray:
     """Byte offsets at which texts can be cut without changing their tokens.
 
     These are the text boundaries, the start of white space after a visible character, and
     the border of a word and a punctuation mark; but an apostrophe stays with the letters after
-    it. After other than ASCII characters and
-    Latin-1 letters no cut is made, as they may be white space or combine with what follows.
+    it. After other than ASCII characters and Latin-1 letters no cut is made, as they may be
+    white space or combine with what follows. Strings in ``whole`` stay in one piece with the
+    next character.
     """
     data, size = block.data, len(block.data)
     if size < 2:
@@ -129,6 +181,13 @@ def _safe_cuts(block: Block) -> np.ndarray:
     cut[1:size] = ((_WHITE[after] & (_GRAPHIC[before] | letter[:-1]))
                    | (_MARK[after] & (_ALNUM[before] | letter[:-1]))
                    | (_ALNUM[after] & _MARK[before] & (before != ord("'"))))
+    if whole:
+        content = data.tobytes()
+        for string in whole:
+            at = content.find(string)
+            while at >= 0:
+                cut[at + 1:at + len(string) + 1] = False
+                at = content.find(string, at + 1)
     cut[block.offsets] = True
     cut[[0, size]] = True
     return np.flatnonzero(cut).astype(np.int64)
