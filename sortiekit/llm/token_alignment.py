@@ -26,10 +26,12 @@ from sortiekit.llm.bytetext import Block, text_blocks
 from sortiekit.llm.storage import stored
 from sortiekit.llm.tokens import corpus_tokenizer, piece_tokenizer
 
+# A worker holds two tokenizers, so each remembers fewer pieces than usual.
+REMEMBERED = 150_000
 # So many of the most frequent pairs are sent to every task.
 FREQUENT_PAIRS = 500_000
 # A task hands on its counts when it holds this many distinct pairs.
-HELD_PAIRS = 2_000_000
+HELD_PAIRS = 500_000
 
 _ALIGNED = "row long, id {id}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 _LISTS = ["a", "b", "a_sizes", "b_sizes"]
@@ -47,7 +49,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, *, id_c
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = _ALIGNED.format(id=dict(rows.dtypes)["id"])
-    return stored(rows.mapInArrow(_aligner(byte_tokenizer, piece_model), schema), "aligned-tokens")
+    return stored(rows.mapInArrow(_aligner(byte_tokenizer, piece_model), schema), "aligned-tokens", 16 << 20)
 
 
 def linked_pairs(aligned: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def _bytes_of_ids(path: str) -> pa.Array:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     letters = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    vocabulary = corpus_tokenizer(path, True).tokenizer.get_vocab()
+    vocabulary = corpus_tokenizer(path, True, REMEMBERED).tokenizer.get_vocab()
     found = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         found[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else b""
@@ -111,7 +113,7 @@ def _bytes_of_ids(path: str) -> pa.Array:
 @lru_cache(maxsize=1)
 def _bytes_of_pieces(path: str) -> pa.Array:
     """The bytes of every piece of a sentencepiece model."""
-    model = piece_tokenizer(path).model
+    model = piece_tokenizer(path, REMEMBERED).model
 
     def content(i: int) -> bytes:
         if model.is_control(i) or model.is_unknown(i):
@@ -130,8 +132,8 @@ def _aligner(byte_tokenizer: str, piece_model: str):
             texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing,
                                pc.binary_join_element_wise(space, texts, nothing))
             for block in text_blocks(texts):
-                a, first_a = corpus_tokenizer(byte_tokenizer, True).encode(block)
-                b, first_b = piece_tokenizer(piece_model).encode(block)
+                a, first_a = corpus_tokenizer(byte_tokenizer, True, REMEMBERED).encode(block)
+                b, first_b = piece_tokenizer(piece_model, REMEMBERED).encode(block)
                 faithful = (_gives_back(a, first_a, _bytes_of_ids(byte_tokenizer), block)
                             & _gives_back(b, first_b, _bytes_of_pieces(piece_model), block))
                 a, first_a = _only(faithful, a, first_a)
@@ -220,7 +222,7 @@ def _distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found & 0xFFFFFFFF, times, np.bincount(found >> 32, minlength=len(sizes))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """Batches of aligned texts in slices of about ``tokens`` tokens."""
     for batch in batches:
         ends, row = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()), 0

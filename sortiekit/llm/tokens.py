@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from sortiekit.llm.bytetext import Block
 
-# Distinct pieces remembered by a worker; the memory is emptied when full.
+# Distinct pieces that a tokenizer of a worker remembers; the memory is emptied when full.
 REMEMBERED = 700_000
 
 _ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -38,22 +38,23 @@ def default_tokenizer(name: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def corpus_tokenizer(path: str, special_as_text: bool = False) -> CorpusTokenizer:
+def corpus_tokenizer(path: str, special_as_text: bool = False, remembered: int = REMEMBERED) -> CorpusTokenizer:
     """The tokenizer at ``path``, loaded once per worker."""
-    return CorpusTokenizer(path, special_as_text)
+    return CorpusTokenizer(path, special_as_text, remembered)
 
 
 @lru_cache(maxsize=1)
-def piece_tokenizer(path: str) -> PieceTokenizer:
+def piece_tokenizer(path: str, remembered: int = REMEMBERED) -> PieceTokenizer:
     """The sentencepiece model at ``path``, loaded once per worker."""
-    return PieceTokenizer(path)
+    return PieceTokenizer(path, remembered)
 
 
 class CachedEncoder:
     """Encodes blocks of texts piece by piece, each distinct piece once."""
 
-    def __init__(self) -> None:
+    def __init__(self, remembered: int = REMEMBERED) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
 
     def cuts(self, block: Block) -> np.ndarray:
         """Byte offsets at which the texts may be cut, from 0 to the end of the block."""
@@ -84,7 +85,7 @@ class CachedEncoder:
         return ids, ends[np.searchsorted(cuts, block.offsets)]
 
     def _remember(self, piece: bytes) -> bytes:
-        if len(self.known) >= REMEMBERED:
+        if len(self.known) >= self.remembered:
             self.known.clear()
         ids = self.known[piece] = array("I", self.piece_ids(piece.decode("utf-8", "replace"))).tobytes()
         return ids
@@ -97,8 +98,8 @@ class CorpusTokenizer(CachedEncoder):
     ``special_as_text`` is set.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False) -> None:
-        super().__init__()
+    def __init__(self, path: str, special_as_text: bool = False, remembered: int = REMEMBERED) -> None:
+        super().__init__(remembered)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         self.letters = _Letters(self.tokenizer)
@@ -118,8 +119,8 @@ class CorpusTokenizer(CachedEncoder):
 class PieceTokenizer(CachedEncoder):
     """A sentencepiece model that puts a space before each text. Blocks hold the texts with it."""
 
-    def __init__(self, path: str) -> None:
-        super().__init__()
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
+        super().__init__(remembered)
         self.model = SentencePieceProcessor(model_file=path)
         self.space = self.model.piece_to_id("\u2581")
 
