@@ -132,7 +132,7 @@ def alignment_digests(documents: DataFrame) -> DataFrame:
     aligned = align_tokens(documents, default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
     written = group_texts(aligned).select("row", F.when(F.col("groups") == "", "").otherwise(
         F.sha2("groups", 256)).alias("groups_sha256"))
-    sizes = aligned.select("row", F.col("id").alias("doc_id"), *(F.size(c).cast("long").alias(n) for c, n in (
+    sizes = aligned.select("row", F.col("id").alias("doc_id"), *((F.length(c) / 4).cast("long").alias(n) for c, n in (
         ("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))))
     agreement = link_agreement(aligned, stored(linked_pairs(aligned), "linked-pairs"))
     return sizes.join(agreement, "row").join(written, "row").select(

@@ -33,8 +33,8 @@ FREQUENT_PAIRS = 500_000
 # A task hands on its counts when it holds this many distinct pairs.
 HELD_PAIRS = 500_000
 
-_ALIGNED = "row long, id {id}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-_LISTS = ["a", "b", "a_sizes", "b_sizes"]
+_ALIGNED = "row long, id {id}, a binary, b binary, a_sizes binary, b_sizes binary"
+_COLUMNS = ["a", "b", "a_sizes", "b_sizes"]
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, *, id_col: str = "doc_id",
@@ -43,7 +43,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, *, id_c
 
     Both see the text after one space. Returns one row per input row: ``row`` (a number of its
     own), ``id``, the token ids ``a`` and ``b``, and for each group how many tokens of each it
-    has, ``a_sizes`` and ``b_sizes``. Null and empty texts have no tokens, nor have texts that
+    has, ``a_sizes`` and ``b_sizes``; all four as little-endian unsigned 32-bit integers. Null and empty texts have no tokens, nor have texts that
     the tokens of either do not give back byte by byte. Special tokens written in a text are
     ordinary text. Repeated rows and ids are aligned like any others; other columns are not read.
     """
@@ -57,7 +57,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
 
     ``documents`` counts the texts, ``best`` tells whether no other pair of this ``a`` has more.
     """
-    counted = aligned.select("row", *_LISTS).mapInArrow(_count_pairs, "pair long, n long")
+    counted = aligned.select("row", *_COLUMNS).mapInArrow(_count_pairs, "pair long, n long")
     pairs = counted.groupBy("pair").agg(F.sum("n").alias("documents")).select(
         F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"),
         "documents")
@@ -77,7 +77,7 @@ def link_agreement(aligned: DataFrame, pairs: DataFrame, frequent_pairs: int = F
     order = np.argsort(code)
     table = aligned.sparkSession.sparkContext.broadcast(
         (code[order], known["documents"].to_numpy()[order], known["best"].to_numpy(zero_copy_only=False)[order]))
-    scored = stored(aligned.select("row", *_LISTS).mapInArrow(
+    scored = stored(aligned.select("row", *_COLUMNS).mapInArrow(
         _scorer(table), "row long, n_links long, n_best long, count_sum long, rare array<long>, times array<long>"),
         "aligned-scores")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
@@ -93,7 +93,7 @@ def link_agreement(aligned: DataFrame, pairs: DataFrame, frequent_pairs: int = F
 
 def group_texts(aligned: DataFrame) -> DataFrame:
     """The groups of each text as written numbers, (row, groups): ``a1,a2|b1;a3|b2,b3``."""
-    return aligned.select("row", *_LISTS).mapInArrow(_write_groups, "row long, groups string")
+    return aligned.select("row", *_COLUMNS).mapInArrow(_write_groups, "row long, groups string")
 
 
 @lru_cache(maxsize=1)
@@ -144,8 +144,8 @@ def _aligner(byte_tokenizer: str, piece_model: str):
                 first_group = np.append(group_a, group_a[-1] + 1 if len(a) else 0)[first_a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(len(block))), batch.column(0).slice(block.first_row, len(block)),
-                     _lists(a, first_a), _lists(b, first_b), _lists(np.bincount(group_a), first_group),
-                     _lists(np.bincount(group_b), first_group)], ["row", "id", *_LISTS])
+                     _packed(a, first_a), _packed(b, first_b), _packed(np.bincount(group_a), first_group),
+                     _packed(np.bincount(group_b), first_group)], ["row", "id", *_COLUMNS])
                 row += len(block)
     return align
 
@@ -154,8 +154,21 @@ def _sizes(ids: np.ndarray, contents: pa.Array) -> np.ndarray:
     return pc.binary_length(contents).to_numpy()[ids]
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int32)))
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Integers of each text, which begin at ``first``, as bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [
+        None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(values.astype("<u4"))])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    """All integers of a column of :func:`_packed`."""
+    _, offsets, content = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(content or b"", "<u4")[ends[0] // 4:ends[-1] // 4].astype(np.int64)
+
+
+def _lengths(column: pa.Array) -> np.ndarray:
+    return pc.binary_length(column).to_numpy().astype(np.int64) // 4
 
 
 def _gives_back(ids: np.ndarray, first: np.ndarray, contents: pa.Array, block: Block) -> np.ndarray:
@@ -197,8 +210,8 @@ def overlap_groups(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct links of each text: its place in the batch, the pair of ids, and how often."""
-    a, b, sizes_a, sizes_b = (column.flatten().to_numpy() for column in batch.columns[1:])
-    text = pc.list_parent_indices(batch.column(3)).to_numpy()
+    a, b, sizes_a, sizes_b = map(_unpacked, batch.columns[1:])
+    text = np.repeat(np.arange(batch.num_rows), _lengths(batch.column(3)))
     ids_a, times_a, n_a = _distinct(a, sizes_a)
     ids_b, times_b, n_b = _distinct(b, sizes_b)
     # Each distinct id of a group meets all distinct ids of the other side.
@@ -206,7 +219,7 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     repeats = n_b[group_a]
     left = np.repeat(np.arange(len(ids_a)), repeats)
     right = np.arange(len(left)) - np.repeat(np.cumsum(repeats) - repeats, repeats) + (np.cumsum(n_b) - n_b)[group_a[left]]
-    pairs = ids_a[left].astype(np.int64) << 32 | ids_b[right]
+    pairs = ids_a[left] << 32 | ids_b[right]
     times = times_a[left] * times_b[right]
     links = text[group_a[left]]
     order = np.lexsort((pairs, links))
@@ -225,7 +238,7 @@ def _distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 17) -> Iterator[pa.RecordBatch]:
     """Batches of aligned texts in slices of about ``tokens`` tokens."""
     for batch in batches:
-        ends, row = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()), 0
+        ends, row = np.cumsum(_lengths(batch.column(1))), 0
         while row < batch.num_rows:
             before = ends[row - 1] if row else 0
             end = max(row + 1, int(np.searchsorted(ends, before + tokens, side="right")))
@@ -277,23 +290,21 @@ def _scorer(table):
 def _write_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = {}
     for part in _parts(batches):
-        a, b, sizes_a, sizes_b = (column.flatten().to_numpy() for column in part.columns[1:])
+        a, b, sizes_a, sizes_b = map(_unpacked, part.columns[1:])
         top = int(max(a.max(initial=0), b.max(initial=0))) + 1
         if written.get("top", 0) < top:
             numbers = [str(i) for i in range(top)]
             written = {"top": top, "table": pa.array([n + mark for mark in ",|;" for n in numbers], pa.large_string())}
         # Each id with the mark that follows it, in the order of groups and first a, then b.
         last_a, last_b = np.cumsum(sizes_a) - 1, np.cumsum(sizes_b) - 1
-        marked_a, marked_b = a.astype(np.int64), b.astype(np.int64)
-        marked_a[last_a] += written["top"]
-        marked_b[last_b] += 2 * written["top"]
+        a[last_a] += written["top"]
+        b[last_b] += 2 * written["top"]
         both = np.empty(len(a) + len(b), np.int64)
-        both[np.arange(len(a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)] = marked_a
-        both[np.arange(len(b)) + np.repeat(np.cumsum(sizes_a), sizes_b)] = marked_b
+        both[np.arange(len(a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)] = a
+        both[np.arange(len(b)) + np.repeat(np.cumsum(sizes_a), sizes_b)] = b
         text = written["table"].take(pa.array(both))
         ends = np.frombuffer(text.buffers()[1], np.int64)[:len(text) + 1]
-        n = pc.add(pc.list_value_length(part.column(1)), pc.list_value_length(part.column(2))).to_numpy()
-        cuts = ends[np.append(0, np.cumsum(n))]
+        cuts = ends[np.append(0, np.cumsum(_lengths(part.column(1)) + _lengths(part.column(2))))]
         groups = pa.Array.from_buffers(pa.large_string(), part.num_rows, [None, pa.py_buffer(cuts.copy()), text.buffers()[2]])
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pc.utf8_rtrim(groups, characters=";").cast(pa.string())], ["row", "groups"])

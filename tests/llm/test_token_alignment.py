@@ -75,7 +75,7 @@ def expected(texts):
 def test_same_as_plain_comparison(spark, texts, expected, frequent):
     df = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "1 as row", "2 as a", "3 as id")
     aligned = align_tokens(df.repartition(3), default_tokenizer(A), default_tokenizer(B))
-    found = aligned.selectExpr("row", "id", "size(a) n_a", "size(b) n_b", "size(a_sizes) n").join(
+    found = aligned.selectExpr("row", "id", "length(a) div 4 n_a", "length(b) div 4 n_b", "length(a_sizes) div 4 n").join(
         link_agreement(aligned, linked_pairs(aligned), frequent), "row").join(group_texts(aligned), "row").drop("row")
     key = lambda r: (r[0] is None, r[0] or 0, r[-1])
     assert sorted((tuple(r) for r in found.collect()), key=key) == sorted(expected, key=key)
