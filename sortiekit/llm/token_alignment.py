@@ -28,6 +28,7 @@ from sortiekit.llm.tokens import corpus_tokenizer, piece_tokenizer
 
 # A worker holds two tokenizers, so each remembers fewer pieces than usual.
 REMEMBERED = 150_000
+BLOCK_BYTES = 1 << 20
 # So many of the most frequent pairs are sent to every task.
 FREQUENT_PAIRS = 500_000
 # A task hands on its counts when it holds this many distinct pairs.
@@ -127,11 +128,9 @@ def _aligner(byte_tokenizer: str, piece_model: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
-            space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-            texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing,
-                               pc.binary_join_element_wise(space, texts, nothing))
-            for block in text_blocks(texts):
+            for part in text_blocks(batch.column(1), BLOCK_BYTES):
+                rows = batch.slice(part.first_row, len(part))
+                block = _after_space(rows.column(1))
                 a, first_a = corpus_tokenizer(byte_tokenizer, True, REMEMBERED).encode(block)
                 b, first_b = piece_tokenizer(piece_model, REMEMBERED).encode(block)
                 faithful = (_gives_back(a, first_a, _bytes_of_ids(byte_tokenizer), block)
@@ -143,13 +142,21 @@ def _aligner(byte_tokenizer: str, piece_model: str):
                 # Groups end with a text, so each text's first token opens one.
                 first_group = np.append(group_a, group_a[-1] + 1 if len(a) else 0)[first_a]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(block))), batch.column(0).slice(block.first_row, len(block)),
+                    [pa.array(row + np.arange(len(block))), rows.column(0),
                      _packed(a, first_a), _packed(b, first_b), _packed(np.bincount(group_a), first_group),
                      _packed(np.bincount(group_b), first_group)], ["row", "id", *_COLUMNS])
                 row += len(block)
     return align
 
 
+def _after_space(texts: pa.Array) -> Block:
+    """The texts as one block, a space before each that is not empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing, pc.binary_join_element_wise(space, texts, nothing))
+    return next(text_blocks(texts, texts.nbytes))
+
+
 def _sizes(ids: np.ndarray, contents: pa.Array) -> np.ndarray:
     return pc.binary_length(contents).to_numpy()[ids]
 
