@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.session import cut_lineage
 
 # Bits of monotonically_increasing_id() that hold the row index within a partition.
@@ -48,3 +49,20 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], name: str =
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("bigint")) \
         .drop("_mid", "_part", "_idx", "_offset")
+
+
+def with_group_position(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], name: str,
+                        totals: dict[str, Column] | None = None) -> DataFrame:
+    """Number the rows of each group 1, 2, ... in the order ``order_by``, in parallel.
+
+    All rows are numbered together, group after group; a group's first number then leads
+    back to places within it. A group that holds most rows is spread over many tasks, where
+    a window would put it into one. Null is a group of its own. ``totals`` adds aggregates
+    of the whole group.
+    """
+    placed = with_global_position(df, [*(F.col(c).asc_nulls_first() for c in group_by), *order_by], "_at")
+    groups = placed.groupBy(*(F.col(c).alias(f"_{c}") for c in group_by)).agg(
+        F.min("_at").alias("_first"), *(total.alias(c) for c, total in (totals or {}).items()))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_by]
+    return placed.join(broadcast_if_small(groups), same).withColumn(name, F.col("_at") - F.col("_first") + 1).drop(
+        "_at", "_first", *(f"_{c}" for c in group_by))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortiekit.operators.cleaning import CleaningRules, anomaly_report, clean_missions, clean_table
-from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, MISSION_ETL_SQL, enriched_missions
+from sortiekit.operators.cleaning import SOURCE_COLUMNS, CleaningRules, anomaly_report, clean_missions, clean_table
+from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, MISSION_ETL_SQL, cleaning_rules, enriched_missions
 from sortiekit.session import cut_lineage, scratch_path
+from sortiekit.sources.exports import EXPORT_COLUMNS, ingest_exports, read_csv_tolerant, whole_records
 from sortiekit.sources.sinks import (
     ServingTarget,
     csv_lines,
@@ -17,7 +18,10 @@ from sortiekit.sources.sinks import (
     scan_table,
     write_exception_report,
 )
-from sortiekit.sources.tables import MISSION_RECORD_SCHEMA, NAME_RULE_SCHEMA
+from sortiekit.sources.tables import MISSION_RECORD_SCHEMA, NAME_RULE_SCHEMA, read_export_lines
+
+# Headers of the columns that the cleaning needs.
+SOURCE_HEADERS = {header: column for header, column in EXPORT_COLUMNS.items() if column[0] in SOURCE_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,37 @@ def run_mission_etl(spark: SparkSession, raw_path: str, rules_path: str, report_
     action reads only the columns it needs. The table is replaced as a whole, so a
     rerun after a stop yields the same table.
     """
+    _check_sinks(report_path, serving)
+    raw = spark.read.schema(MISSION_RECORD_SCHEMA).parquet(raw_path)
+    return _clean_and_load(raw, rules_path, report_path, serving)
+
+
+def run_mission_csv_etl(spark: SparkSession, csv_path: str, rules_path: str, report_path: str,
+                        serving: ServingTarget) -> EtlResult:
+    """The same job started from the raw CSV files under ``csv_path``.
+
+    Fails before anything is written if a file lacks its header line or one of the nine
+    source columns."""
+    _check_sinks(report_path, serving)
+    raw = cut_lineage(read_csv_tolerant(spark, csv_path, SOURCE_HEADERS))
+    return _clean_and_load(raw, rules_path, report_path, serving)
+
+
+def mission_csv_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean serving table made from the raw export files, repeats included."""
+    lines = whole_records(read_export_lines(spark, data_dir))
+    raw = cut_lineage(ingest_exports(lines, columns=SOURCE_HEADERS))
+    return clean_table(clean_missions(raw, cleaning_rules(spark, data_dir)))
+
+
+def _check_sinks(report_path: str, serving: ServingTarget) -> None:
     serving.validate()
     if not report_path:
         raise ValueError("a report path is required")
-    raw = spark.read.schema(MISSION_RECORD_SCHEMA).parquet(raw_path)
-    rules = CleaningRules.from_table(spark.read.schema(NAME_RULE_SCHEMA).parquet(rules_path))
+
+
+def _clean_and_load(raw: DataFrame, rules_path: str, report_path: str, serving: ServingTarget) -> EtlResult:
+    rules = CleaningRules.from_table(raw.sparkSession.read.schema(NAME_RULE_SCHEMA).parquet(rules_path))
     enriched = clean_missions(raw, rules)
     written = write_exception_report(anomaly_report(enriched), report_path)
     clean = clean_table(enriched)

@@ -14,6 +14,7 @@ from sortiekit.functions.dates import month_bucket
 from sortiekit.functions.numeric import TOTAL
 from sortiekit.operators.cleaning import CLEAN_COLUMNS, anomaly_report
 from sortiekit.operators.joins import broadcast_if_small
+from sortiekit.operators.ordering import with_group_position
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
 from sortiekit.plans.quality import audited_rows
 from sortiekit.session import cut_lineage
@@ -48,6 +49,25 @@ def reviewed_anomaly_status(spark: SparkSession, data_dir: str) -> DataFrame:
                       "verdict", "reviewer", "reviewed_at", "corrected_total_tons")
 
 
+def anomaly_report_by_reviewer_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight anomaly report as work queues, one per theater and mission month.
+
+    Undecided rows come first in a queue, the longest waiting before the others. Rows keep
+    exact places even in a queue that holds most of the report."""
+    flagged = enriched_missions(spark, data_dir, names=False).where("is_anomaly").select(
+        "theater", month_bucket("mission_date").alias("mission_month"), "entered_at", "mission_id", "mission_date", "country",
+        F.col("raw_target_country").alias("target_country"), F.col("raw_aircraft_series").alias("aircraft_series"),
+        *CLEAN_COLUMNS[5:])
+    decided = read_anomaly_reviews(spark, data_dir).where(F.col("verdict").isNotNull()).select("mission_id").distinct()
+    decided = broadcast_if_small(decided, MAX_BROADCAST_REVIEWS).withColumn("decided", F.lit(True))
+    rows = flagged.join(decided, "mission_id", "left").withColumn("decided", F.coalesce("decided", F.lit(False)))
+    order = [F.col(c).asc_nulls_first() for c in ("decided", "entered_at", *CLEAN_COLUMNS)]
+    queued = with_group_position(rows, ["theater", "mission_month"], order, "queue_position",
+                                 {"queue_undecided": F.count_if(~F.col("decided"))})
+    return queued.select("theater", "mission_month", "queue_position", "decided", "queue_undecided", "entered_at",
+                         *CLEAN_COLUMNS)
+
+
 def corrections(reviews: DataFrame) -> DataFrame:
     """Missions whose latest review is decided and carries a corrected total."""
     return latest_reviews(reviews).where(
@@ -214,3 +234,21 @@ SELECT p.country, p.verdict, count(DISTINCT p.mission_id) AS missions,
        count(DISTINCT p.mission_id) / any_value(pc.n) AS share
 FROM pairs p JOIN per_country pc USING (country) GROUP BY p.country, p.verdict
 """
+
+ANOMALY_REPORT_BY_REVIEWER_QUEUE_SQL = CLEAN_MISSIONS_SQL + """,
+flagged AS (
+    SELECT c.theater, strftime(c.mission_date, '%Y-%m') AS mission_month, c.entered_at,
+           c.mission_id IN (SELECT mission_id FROM anomaly_reviews WHERE verdict IS NOT NULL) AS decided,
+           c.mission_id, c.mission_date, c.country, c.raw_target_country AS target_country,
+           c.raw_aircraft_series AS aircraft_series, c.high_explosives_weight_tons, c.incendiary_devices_weight_tons,
+           c.fragmentation_devices_weight_tons, c.total_weight_tons, c.mission_type
+    FROM clean c WHERE c.is_anomaly)
+SELECT theater, mission_month, row_number() OVER (PARTITION BY theater, mission_month ORDER BY decided, entered_at,
+           mission_id, mission_date NULLS FIRST, country NULLS FIRST, target_country NULLS FIRST,
+           aircraft_series NULLS FIRST, high_explosives_weight_tons NULLS FIRST, incendiary_devices_weight_tons NULLS FIRST,
+           fragmentation_devices_weight_tons NULLS FIRST, total_weight_tons NULLS FIRST, mission_type) AS queue_position,
+       decided, CAST(count(*) FILTER (NOT decided) OVER (PARTITION BY theater, mission_month) AS BIGINT) AS queue_undecided,
+       entered_at, mission_id, mission_date, country, target_country, aircraft_series, high_explosives_weight_tons,
+       incendiary_devices_weight_tons, fragmentation_devices_weight_tons, total_weight_tons, mission_type
+FROM flagged
+"""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from sortiekit.plans import analytics, etl, missions, quality, reports, reviews
+from sortiekit.plans import analytics, etl, lineage, missions, quality, reports, reviews, trends
 from sortiekit.streaming import queries as streams
 from tests.oracle import compare
 
@@ -28,7 +28,10 @@ PAIRS = [
         "coordinate_range_check", "payload_capacity_check", "unknown_aircraft_series", "daily_keying_counts")],
     *[(reviews, name, f"{name.upper()}_SQL") for name in (
         "reviewed_anomaly_status", "apply_review_corrections", "reviewer_agreement", "review_backlog_by_month",
-        "review_orphans", "verdict_mix_by_country")],
+        "review_orphans", "verdict_mix_by_country", "anomaly_report_by_reviewer_queue")],
+    *[(trends, name, f"{name.upper()}_SQL") for name in (
+        "tonnage_drilldown", "record_coverage_gaps", "incendiary_pivot_months")],
+    (lineage, "mission_deduplication", "MISSION_DEDUPLICATION_SQL"),
     (etl, "anomaly_report_file", "ANOMALY_REPORT_FILE_SQL"),
     (etl, "serving_table_round_trip", "SERVING_TABLE_ROUND_TRIP_SQL"),
     (streams, "streaming_monthly_tonnage", "STREAMING_MONTHLY_TONNAGE_SQL"),
@@ -47,7 +50,8 @@ def test_matches_duckdb_statement(spark, sf0001, module, name, sql):
 
 ODD = ["clean_missions_table", "weight_anomaly_report", "latest_mission_versions", "duplicate_mission_ids",
        "identical_except_key_groups", "cleaning_audit", "chronological_mission_listing",
-       "reviewed_anomaly_status", "streaming_mission_upsert", "anomaly_report_file", "mission_date_parsing"]
+       "tonnage_drilldown", "record_coverage_gaps", "incendiary_pivot_months", "mission_deduplication",
+       "anomaly_report_by_reviewer_queue", "reviewed_anomaly_status", "streaming_mission_upsert", "anomaly_report_file", "mission_date_parsing"]
 
 
 @pytest.mark.parametrize("module,name,sql", [p for p in PAIRS if p[1] in ODD],
