@@ -27,15 +27,19 @@ def fold_case(data: np.ndarray) -> np.ndarray:
     return _FOLD[data]
 
 
+# Separators become this byte, which occurs in no UTF-8 text.
+_SEPARATOR = 0xFF
+
+
 def word_table(separators: bytes) -> np.ndarray:
-    """Byte table that lower-cases A-Z and maps separator bytes to zero."""
+    """Byte table that lower-cases A-Z and marks separator bytes."""
     table = _FOLD.copy()
-    table[np.frombuffer(separators, dtype=np.uint8)] = 0
+    table[np.frombuffer(separators, dtype=np.uint8)] = _SEPARATOR
     return table
 
 
 # Words end at ASCII white space.
-SPACE_SEPARATED = word_table(bytes([0, 32, *range(9, 14)]))
+SPACE_SEPARATED = word_table(bytes([32, *range(9, 14)]))
 # Words are runs of ASCII letters, ASCII digits and all non-ASCII characters.
 ALPHANUMERIC = word_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -113,7 +117,7 @@ class Words:
         lengths = self.ends - self.starts
         offsets = np.zeros(len(lengths) + 1, np.int64)
         np.cumsum(lengths, out=offsets[1:])
-        kept = self.folded[self.folded != 0]
+        kept = self.folded[self.folded != _SEPARATOR]
         return pa.Array.from_buffers(pa.large_binary(), len(lengths),
                                      [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept))])
 
@@ -121,7 +125,7 @@ class Words:
 def find_words(block: Block, table: np.ndarray) -> Words:
     """Spans of the maximal runs of non-separator bytes, never across two texts."""
     folded = table[block.data]
-    inside = folded != 0
+    inside = folded != _SEPARATOR
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortiekit.llm.bytetext import text_blocks
+from sortiekit.llm.examples import first_by_hash
 from sortiekit.llm.tokens import corpus_tokenizer
 from sortiekit.operators.joins import broadcast_if_small
 
 DICTIONARY_BYTES = 64 << 10
-# The dictionary is trained on this many documents, the first by hash of their id, and on
-# this many bytes of each. It affects the size of the files only.
+# The dictionary is trained on about this many documents, the first by hash of their id, and
+# on this many bytes of each. It affects the size of the files only.
 DICTIONARY_DOCUMENTS = 1_000
 DICTIONARY_SAMPLE_BYTES = 4 << 10
 SEGMENT_TEXT_BYTES = 2 << 20
@@ -39,7 +40,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     first, and rows that repeat an id are all kept. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(DICTIONARY_DOCUMENTS)
+    sample = rows.where(first_by_hash("id", DICTIONARY_DOCUMENTS, max(docs.count(), 1)))
     dictionary = _train(sample.mapInArrow(_samples(tokenizer), "ids binary"))
     spark = docs.sparkSession
     spark.createDataFrame([(_name(dictionary), dictionary)], "dictionary string, content binary").coalesce(

@@ -1,6 +1,7 @@
 """The n-gram join against a comparison of every pair, on small invented texts."""
 
 import random
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from sortiekit.llm.ngram_join import ngram_components
 def brute_force(rows, ngram, percent):
     def grams(text):
         folded = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-        w = folded.replace("\x0b", " ").split()
+        w = [x for x in re.split("[\x20\x09-\x0D]", folded) if x]
         return {tuple(w[i:i + ngram]) for i in range(len(w) - ngram + 1)} if len(w) >= ngram else {tuple(w)} - {()}
 
     sets = {i: grams(t) for i, t in rows}
@@ -39,7 +40,8 @@ def test_same_components_as_all_pairs(spark, monkeypatch, ngram, percent, few_te
                 edited[rng.randrange(len(edited))] = rng.choice(words)
             rows.append((len(rows) * 3 + 1, rng.choice([" ", "\n", " \t"]).join(edited)))
     rows += [(900, None), (901, ""), (902, " \n"), (903, "One Two"), (904, "one two"), (905, "one"), (906, "ein Wört"),
-             (907, "one two three"), (908, "é" * 5000)]
+             (907, "one two three"), (909, "one\0two three four"), (910, "one two three four"),
+             (911, "one\x1ctwo three four"), (912, "one\xa0two three four"), (908, "é" * 5000)]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("text", "body")
     df = df.selectExpr("doc_id", "body", "1 as component_id", "'x' as digest").repartition(3)
     got = {r.doc_id: (r.n_shingles, r.component_id)
