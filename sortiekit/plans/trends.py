@@ -1,4 +1,5 @@
-"""Dashboard subtotals, gaps in the records, and turning points of payloads, over clean dated missions."""
+"""Dashboard subtotals, gaps in the records, and turning points of payloads, targets and tonnage, over
+clean dated missions."""
 
 from __future__ import annotations
 
@@ -100,6 +101,60 @@ def incendiary_pivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(f"b.{c}").cast("double").alias(c) for c in ("before_percentage", "after_percentage", "shift")))
 
 
+def primary_target_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every attacking country, the runs of successive months in which the same target
+    received most of its tonnage. Months without records do not end a run."""
+    missions = enriched_missions(spark, data_dir).where(F.col("mission_date").isNotNull())
+    sums = grouped_tonnage(missions, ["country", month_number("mission_date").alias("month"), "target_country"],
+                           {"tons": TOTAL}, count_as=None)
+    # Equal tonnage goes to the smaller name, a missing name last.
+    place = F.struct(F.col("tons").isNull(), -F.col("tons"), F.col("target_country").isNull(), F.col("target_country"))
+    months = sums.groupBy("country", "month").agg(
+        F.min_by(F.struct("target_country", "tons"), place).alias("first"), F.sum("tons").alias("country_tons")).select(
+        "country", "month", F.col("first.target_country").alias("primary_target"), F.col("first.tons").alias("target_tons"), "country_tons")
+    order = Window.partitionBy("country").orderBy("month")
+    begins = F.lag("month").over(order).isNull() | ~F.lag("primary_target").over(order).eqNullSafe(F.col("primary_target"))
+    runs = months.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(order))
+    periods = runs.groupBy("country", "_run", "primary_target").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.count(F.lit(1)).cast("int").alias("active_months"),
+        F.sum("target_tons").alias("target_tons"), F.sum("country_tons").alias("country_tons"))
+    return round_columns(periods.select(
+        "country", month_text(F.col("first")).alias("first_month"), month_text(F.col("last")).alias("last_month"),
+        "primary_target", "active_months", "target_tons", "country_tons"), ["target_tons", "country_tons"])
+
+
+# Months that the growth before and from a turning point is fitted to, at least.
+MIN_TREND_MONTHS = 6
+
+
+def tonnage_escalation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every attacking country, the month from which its monthly tonnage grew faster than
+    before, with the monthly growth before and from then on.
+
+    Two lines are fitted to the logarithm of the tonnage, one on each side of a month; the month
+    with the least squared error is the onset. A country's first and last month may be incomplete
+    and are left out, as are months without tonnage.
+    """
+    missions = enriched_missions(spark, data_dir, names=False).where(F.col("mission_date").isNotNull())
+    months = grouped_tonnage(missions, ["country", month_number("mission_date").alias("month")], {"tons": TOTAL}, count_as=None)
+    whole = Window.partitionBy("country")
+    inner = months.withColumns({"_first": F.min("month").over(whole), "_last": F.max("month").over(whole)}).where(
+        (F.col("month") > F.col("_first")) & (F.col("month") < F.col("_last")) & (F.col("tons") > 0))
+    points = inner.select("country", "month", (F.col("month") - F.col("_first")).cast("double").alias("x"),
+                          F.log(F.col("tons").cast("double")).alias("y"))
+    order = Window.partitionBy("country").orderBy("month")
+    sides = {"before": order.rowsBetween(Window.unboundedPreceding, -1), "after": order.rowsBetween(0, Window.unboundedFollowing)}
+    fits = points.select("country", "month", *(measure.over(frame).alias(f"{name}_{side}") for side, frame in sides.items() for name, measure in (
+        ("n", F.count(F.lit(1))), ("sxx", F.regr_sxx("y", "x")), ("sxy", F.regr_sxy("y", "x")), ("syy", F.regr_syy("y", "x")))))
+    fits = fits.where((F.col("n_before") >= MIN_TREND_MONTHS) & (F.col("n_after") >= MIN_TREND_MONTHS))
+    slope = {side: F.col(f"sxy_{side}") / F.col(f"sxx_{side}") for side in sides}
+    error = sum(F.col(f"syy_{side}") - F.col(f"sxy_{side}") * slope[side] for side in sides)
+    fits = fits.select("country", "month", error.alias("error"), *(s.alias(side) for side, s in slope.items())).where("after > before")
+    best = fits.groupBy("country").agg(F.min_by(F.struct("month", "before", "after"), F.struct("error", "month")).alias("b"))
+    return best.select("country", month_text(F.col("b.month")).alias("onset_month"), *(
+        (F.expm1(f"b.{side}") * 100).alias(f"growth_{side}_percentage") for side in sides))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent statements in DuckDB SQL.
 # ---------------------------------------------------------------------------
@@ -155,3 +210,41 @@ SELECT country, target_country, printf('%04d-%02d', m // 12, m % 12 + 1) AS pivo
 FROM shares WHERE p2 > p1
 QUALIFY row_number() OVER (PARTITION BY country, target_country ORDER BY p2 - p1 DESC, m) = 1
 """
+
+PRIMARY_TARGET_PERIODS_SQL = CLEAN_MISSIONS_SQL + f""",
+sums AS (
+    SELECT country, date_trunc('month', mission_date) AS month, target_country,
+           sum(CAST({TOTAL} AS DECIMAL(28,6))) AS tons
+    FROM clean WHERE mission_date IS NOT NULL GROUP BY ALL),
+months AS (
+    SELECT *, sum(tons) OVER (PARTITION BY country, month) AS all_tons
+    FROM sums
+    QUALIFY row_number() OVER (PARTITION BY country, month ORDER BY tons DESC NULLS LAST, target_country NULLS LAST) = 1),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY month)
+              - row_number() OVER (PARTITION BY country, target_country ORDER BY month) AS run
+    FROM months)
+SELECT country, strftime(min(month), '%Y-%m') AS first_month, strftime(max(month), '%Y-%m') AS last_month,
+       target_country AS primary_target, CAST(count(*) AS INTEGER) AS active_months,
+       CAST(round(sum(tons), 2) AS DOUBLE) AS target_tons, CAST(round(sum(all_tons), 2) AS DOUBLE) AS country_tons
+FROM runs GROUP BY country, target_country, run
+"""
+
+TONNAGE_ESCALATION_ONSET_SQL = CLEAN_MISSIONS_SQL + f""",
+months AS (
+    SELECT country, 12 * year(mission_date) + month(mission_date) - 1 AS m, sum(CAST({TOTAL} AS DECIMAL(28,6))) AS tons
+    FROM clean WHERE mission_date IS NOT NULL GROUP BY ALL),
+points AS (
+    SELECT country, m, ln(CAST(tons AS DOUBLE)) AS y
+    FROM (SELECT *, min(m) OVER w AS a, max(m) OVER w AS b FROM months WINDOW w AS (PARTITION BY country))
+    WHERE m > a AND m < b AND tons > 0),
+sides AS (
+    SELECT c.country, c.m, p.m >= c.m AS later, count(*) AS n, regr_slope(p.y, p.m - c.m) AS slope,
+           regr_syy(p.y, p.m - c.m) * (1 - regr_r2(p.y, p.m - c.m)) AS error
+    FROM points c JOIN points p ON p.country = c.country GROUP BY ALL)
+SELECT a.country, printf('%04d-%02d', a.m // 12, a.m % 12 + 1) AS onset_month,
+       100 * (exp(a.slope) - 1) AS growth_before_percentage, 100 * (exp(b.slope) - 1) AS growth_after_percentage
+FROM sides a JOIN sides b ON a.country = b.country AND a.m = b.m AND NOT a.later AND b.later
+WHERE a.n >= {MIN_TREND_MONTHS} AND b.n >= {MIN_TREND_MONTHS} AND b.slope > a.slope
+QUALIFY row_number() OVER (PARTITION BY a.country ORDER BY a.error + b.error, a.m) = 1
+"""

@@ -30,7 +30,8 @@ PAIRS = [
         "reviewed_anomaly_status", "apply_review_corrections", "reviewer_agreement", "review_backlog_by_month",
         "review_orphans", "verdict_mix_by_country", "anomaly_report_by_reviewer_queue")],
     *[(trends, name, f"{name.upper()}_SQL") for name in (
-        "tonnage_drilldown", "record_coverage_gaps", "incendiary_pivot_months")],
+        "tonnage_drilldown", "record_coverage_gaps", "incendiary_pivot_months", "primary_target_periods",
+        "tonnage_escalation_onset")],
     (lineage, "mission_deduplication", "MISSION_DEDUPLICATION_SQL"),
     (etl, "anomaly_report_file", "ANOMALY_REPORT_FILE_SQL"),
     (etl, "serving_table_round_trip", "SERVING_TABLE_ROUND_TRIP_SQL"),
@@ -51,6 +52,7 @@ def test_matches_duckdb_statement(spark, sf0001, module, name, sql):
 ODD = ["clean_missions_table", "weight_anomaly_report", "latest_mission_versions", "duplicate_mission_ids",
        "identical_except_key_groups", "cleaning_audit", "chronological_mission_listing",
        "tonnage_drilldown", "record_coverage_gaps", "incendiary_pivot_months", "mission_deduplication",
+       "primary_target_periods", "tonnage_escalation_onset",
        "anomaly_report_by_reviewer_queue", "reviewed_anomaly_status", "streaming_mission_upsert", "anomaly_report_file", "mission_date_parsing"]
 
 
