@@ -21,6 +21,9 @@ CONTEXT_CHARS = 60
 # A word and an entity must meet in this many different surroundings.
 MIN_CONTEXTS = 3
 DISCLOSURE = 0.8
+# Long arrays are built in blocks of so many items, long texts read in pieces of so many characters.
+BLOCK = 256
+PIECE_CHARS = 1024
 
 # Marks a separator inside an address or a number. Texts that hold it get another character.
 _JOINT = "\ue000"
@@ -36,19 +39,34 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often the lambdas in ``use`` read it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str | Column) -> Column:
-    """All matches with their places in characters: array of (start, end, value)."""
+    """All matches with their places in characters: array of (start, end, value).
+
+    Adding to an array copies it, so matches are placed block by block and the blocks joined."""
     regex = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, regex, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
     def add(before: Column, part: Column) -> Column:
         begin = before["at"] + F.length(part["gap"])
         end = begin + F.length(part["value"])
         return F.struct(end.alias("at"), F.concat(before["found"], F.array(F.struct(
             begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found"))
+
+    def place(parts: Column) -> Column:
+        def add_block(before: Column, block: Column) -> Column:
+            start = F.struct(before["at"].alias("at"), F.array().cast(_SPANS).alias("found"))
+            return _once(F.aggregate(F.slice(parts, block * BLOCK + 1, BLOCK), start, add), lambda done: F.struct(
+                done["at"].alias("at"), F.concat(before["blocks"], F.array(done["found"])).alias("blocks")))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+        blocks = F.sequence(F.lit(0), F.floor(F.size(parts) / BLOCK).cast("int"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda done: done["blocks"]))
     # The last gap has no match after it.
-    return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), start, add, lambda done: done["found"])
+    return _once(F.filter(parts, lambda p: p["value"].isNotNull()), place)
 
 
 def _luhn(digits: Column) -> Column:
@@ -84,11 +102,17 @@ def personal_data(text: Column) -> Column:
         kind("phone", text.contains("+"), text, _PHONE, lambda v: F.length(digits(v)).between(10, 15))))
 
 
-def _nearby_words(text: Column, span: Column) -> Column:
-    """Whole words of three letters or more close to a span: array of (start, end, value)."""
+def _nearby_words(pieces: Column, span: Column) -> Column:
+    """Whole words of three letters or more close to a span: array of (start, end, value).
+
+    ``pieces`` is the text cut every PIECE_CHARS characters: finding a place in a whole text takes
+    longer the further on it is."""
+    def part(start: Column, length: Column) -> Column:
+        first = F.floor(start / PIECE_CHARS).cast("int")
+        near = F.concat(F.coalesce(F.get(pieces, first), F.lit("")), F.coalesce(F.get(pieces, first + 1), F.lit("")))
+        return F.substring(near, start - first * PIECE_CHARS + 1, length)
     from_ = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    left = F.substring(text, from_ + 1, span["start"] - from_)
-    right = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    left, right = part(from_, span["start"] - from_), part(span["end"], F.lit(CONTEXT_CHARS))
 
     def words(side: Column, offset: Column, cut: Column) -> Column:
         return F.transform(F.filter(_matches(side, _WORD), lambda w: ~cut(w) & (w["end"] - w["start"] >= 3)), lambda w: F.struct(
@@ -108,9 +132,9 @@ def find_disclosures(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
         "id", "text", personal_data(F.col("text")).alias("spans"))
-    near = F.transform("spans", lambda s: F.struct(
-        F.xxhash64(s["kind"], F.lower(s["value"])).alias("entity"), F.when(
-            F.size("spans") > 0, _nearby_words(F.col("text"), s)).alias("words")))
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    near = _once(F.when(F.size("spans") > 0, pieces), lambda p: F.transform("spans", lambda s: F.struct(
+        F.xxhash64(s["kind"], F.lower(s["value"])).alias("entity"), _nearby_words(p, s).alias("words"))))
     found = stored(found.select("id", F.xxhash64("text").alias("key"), "spans", near.alias("near")), "personal-data")
     mentions = found.where(F.size("spans") > 0).select("id", "key", F.explode("near").alias("m")).select(
         "id", "key", "m.entity", F.xxhash64("m.words.value").alias("context"), F.explode("m.words").alias("word"))

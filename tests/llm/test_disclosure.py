@@ -69,3 +69,11 @@ def test_disclosing_words_are_marked_everywhere(spark):
 
 def test_no_rows(spark):
     assert find_disclosures(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_very_many_in_one_text(spark):
+    text = "é " + " ".join(f"word{k % 7} a{k}@example.org" for k in range(100_000))
+    df = spark.createDataFrame([(1, text), (2, "none")], "doc_id long, text string").repartition(2)
+    places = [m.span() for m in re.finditer(PLAIN["email"], text)]
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in find_disclosures(df).collect()}
+    assert got == {1: places, 2: []}
