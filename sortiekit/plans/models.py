@@ -27,6 +27,7 @@ from sortiekit.operators.learning import (
 )
 from sortiekit.functions.names import matches_any_rule
 from sortiekit.plans.missions import cleaning_rules, enriched_missions
+from sortiekit.session import cut_lineage
 from sortiekit.sources.tables import read_aircraft_types, read_anomaly_reviews
 
 HOLDOUT_MODULUS = 5
@@ -188,9 +189,11 @@ def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
     Evidence per (unknown, known) pair: cosine similarity of the two types' unit
     profiles (share of missions per unit), closeness of their median load per
     aircraft, and similarity of the names with case, spaces and hyphens removed
-    (1 - edit distance / longer length). Candidates are only pairs that share a
-    unit: per-type unit counts are joined on the unit, so no all-pairs product of
-    mission rows is formed.
+    (1 - edit distance / longer length). Candidates are pairs that share a unit:
+    per-type unit counts are joined on the unit, so no all-pairs product of mission
+    rows is formed. A name that shares no unit with a known type is compared with the
+    listed series that have a letter or digit in common with it. Texts without any
+    candidate are listed with nulls.
     """
     clean = enriched_missions(spark, data_dir)
     known = read_aircraft_types(spark, data_dir).select(F.col("series").alias("aircraft_series")).distinct()
@@ -212,18 +215,27 @@ def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
             .withColumn("_per", F.col(TOTAL) / F.col("attacking_aircraft"))
         return per.groupBy("aircraft_series").agg(F.percentile_approx("_per", 0.5, 10_000).alias("_load"))
 
+    def squash(c: F.Column) -> F.Column:
+        return F.regexp_replace(F.upper(c), "[^A-Z0-9]", "")
+
     u, k = profile(unknown_rows), profile(known_rows)
     pairs = u.alias("u").join(k.alias("k"), "unit_id").groupBy(
         F.col("u.aircraft_series").alias("cleaned_series"), F.col("k.aircraft_series").alias("suggested_series")
     ).agg(F.sum(F.col("u._w") * F.col("k._w")).alias("unit_similarity"))
+    pairs = cut_lineage(pairs)
+    alone = unknown_rows.select("aircraft_series").distinct().join(
+        pairs.select(F.col("cleaned_series").alias("aircraft_series")).distinct(), "aircraft_series", "left_anti")
+
+    def characters(names: DataFrame, name: str) -> DataFrame:
+        each = F.explode(F.array_distinct(F.split(squash(F.col("aircraft_series")), "")))
+        return names.select(F.col("aircraft_series").alias(name), each.alias("_character")).where("_character != ''")
+    by_name = characters(alone, "cleaned_series").join(characters(small_known, "suggested_series"), "_character")
+    pairs = pairs.unionByName(by_name.select("cleaned_series", "suggested_series").distinct().withColumn("unit_similarity", F.lit(0.0)))
     lu = load(unknown_rows).withColumnRenamed("aircraft_series", "cleaned_series").withColumnRenamed("_load", "_lu")
     lk = load(known_rows).withColumnRenamed("aircraft_series", "suggested_series").withColumnRenamed("_load", "_lk")
     pairs = pairs.join(lu, "cleaned_series", "left").join(lk, "suggested_series", "left")
     load_sim = F.coalesce(F.least("_lu", "_lk") / F.greatest("_lu", "_lk"), F.lit(0.0))
 
-    def squash(c: F.Column) -> F.Column:
-        return F.regexp_replace(F.upper(c), "[^A-Z0-9]", "")
-
     a, b = squash(F.col("cleaned_series")), squash(F.col("suggested_series"))
     name_sim = F.when(F.greatest(F.length(a), F.length(b)) > 0,
                       1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))).otherwise(0.0)
@@ -235,6 +247,6 @@ def aircraft_alias_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
     raw = unknown_rows.groupBy(F.col("raw_aircraft_series").alias("raw_aircraft_series"),
                                F.col("aircraft_series").alias("cleaned_series")) \
         .agg(F.count(F.lit(1)).alias("missions"))
-    return raw.join(best, "cleaned_series").select(
+    return raw.join(best, "cleaned_series", "left").select(
         "raw_aircraft_series", "cleaned_series", "missions", "suggestion_rank", "suggested_series", "score",
         "name_similarity", "unit_similarity", "load_similarity")
