@@ -87,8 +87,3 @@ def round_ratio_half_up(numerator: Column | str, denominator: Column | str,
     sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
     result = (q * sign).cast("double") / F.lit(float(10 ** scale))
     return F.when(den != 0, result)
-
-
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Plain double ratio, null when the denominator is 0 or either side is null."""
-    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

@@ -3,13 +3,13 @@ parameters, usable on any table."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit.functions.dates import year_range_predicate
+from sortiekit.functions.names import normalize_header_text
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -28,16 +28,10 @@ def designate_key(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.select(F.col(f"`{column}`").alias(name), *rest)
 
 
-def normalized_name(raw: str) -> str:
-    """Strip, lower-case, each space to ``_``, then drop characters that are neither
-    word characters nor white space (runs of ``_`` are kept)."""
-    return re.sub(r"[^\w\s]", "", raw.strip().lower().replace(" ", "_"))
-
-
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename every column to its normalized snake-case name; two columns that
     normalize to the same name raise instead of silently shadowing each other."""
-    names = [normalized_name(c) for c in df.columns]
+    names = [normalize_header_text(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"normalized column names collide: {names}")
     return df.toDF(*names)

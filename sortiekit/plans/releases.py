@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sortiekit.functions.dates import year_of
 from sortiekit.functions.numeric import TOTAL, component_sum, exact_tons, round_binary
 from sortiekit.operators.cleaning import CLEAN_COLUMNS
+from sortiekit.operators.frames import filter_dated
 from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.operators.tonnage import round_columns
 from sortiekit.plans.exports import (
@@ -45,7 +46,7 @@ def restated_tonnage(published: DataFrame, exported: DataFrame, fixes: DataFrame
     rows = published.join(replaced, "mission_id", "left").select(
         *CLEAN_COLUMNS, F.lit(True).alias("in_published"), F.col("_replaced").isNull().alias("in_merged")).unionByName(
         exported.select(*CLEAN_COLUMNS, F.lit(False).alias("in_published"), F.lit(True).alias("in_merged")))
-    rows = rows.where(F.col("mission_date").isNotNull()).join(
+    rows = filter_dated(rows).join(
         broadcast_if_small(fixes, MAX_BROADCAST_REVIEWS), "mission_id", "left")
     tons = {"published": exact_tons(TOTAL), "merged": exact_tons(TOTAL),
             "corrected": exact_tons(F.coalesce("corrected_total_tons", TOTAL))}

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sortiekit.functions.dates import month_bucket, year_of, year_range_predicate
+from sortiekit.functions.dates import month_bucket, year_of
 from sortiekit.functions.numeric import FRAG, HE, INC, TOTAL, round_half_up, round_ratio_half_up
+from sortiekit.operators.frames import filter_dated, filter_slice
 from sortiekit.operators.tonnage import (
     exact_sum,
     grouped_tonnage,
@@ -25,7 +26,7 @@ from sortiekit.session import cut_lineage
 
 
 def _dated(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
-    return enriched_missions(spark, data_dir, names).where(F.col("mission_date").isNotNull())
+    return filter_dated(enriched_missions(spark, data_dir, names))
 
 
 def _month(df: DataFrame) -> DataFrame:
@@ -46,8 +47,7 @@ def monthly_component_share(clean: DataFrame, country: str = "USA", target: str
     """Monthly HE and incendiary tonnage of one country's missions against one target
     in one year, with the incendiary share of the recorded total (can exceed 100;
     null when a sum is null or the total sum is 0). Mission type is ignored."""
-    df = clean.where((F.col("country") == country) & (F.col("target_country") == target)
-                     & year_range_predicate("mission_date", year))
+    df = filter_slice(clean, {"country": country, "target_country": target}, "mission_date", year)
     g = grouped_tonnage(_month(df), ["mission_month"], {"he": HE, "inc": INC, "total": TOTAL},
                         count_as=None)
     return g.select(
@@ -61,7 +61,7 @@ def monthly_component_share(clean: DataFrame, country: str = "USA", target: str
 def cumulative_monthly_total(clean: DataFrame, country: str = "USA") -> DataFrame:
     """Monthly tonnage of one attacking country's dated missions and the running
     total of the unrounded monthly sums; months without missions are absent."""
-    df = clean.where(F.col("mission_date").isNotNull() & (F.col("country") == country))
+    df = filter_slice(filter_dated(clean), {"country": country})
     g = grouped_tonnage(_month(df), ["mission_month"], {"tons": TOTAL}, count_as=None)
     g = running_total(g, [], "mission_month", "tons", "cumulative")
     return g.select(
@@ -74,8 +74,7 @@ def cumulative_monthly_total(clean: DataFrame, country: str = "USA") -> DataFram
 def yearly_target_sums(clean: DataFrame) -> DataFrame:
     """Missions and exact tonnage per calendar year and target over dated rows
     (a null target is its own group)."""
-    dated = clean.where(F.col("mission_date").isNotNull())
-    return grouped_tonnage(_year(dated), ["mission_year", "target_country"], {"tons": TOTAL})
+    return grouped_tonnage(_year(filter_dated(clean)), ["mission_year", "target_country"], {"tons": TOTAL})
 
 
 def primary_target_per_year(clean: DataFrame) -> DataFrame:

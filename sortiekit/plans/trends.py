@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sortiekit.functions.dates import year_of
 from sortiekit.functions.numeric import HE, INC, TOTAL, round_ratio_half_up
+from sortiekit.operators.frames import filter_dated
 from sortiekit.operators.tonnage import exact_sum, grouped_tonnage, round_columns
 from sortiekit.plans.missions import CLEAN_MISSIONS_SQL, enriched_missions
 
@@ -34,7 +35,7 @@ def tonnage_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     sixteen subsets. An id that stands in one combination counts once in each of its subtotals.
     The few ids in several combinations are counted apart, so that no subtotal has one twice.
     """
-    missions = enriched_missions(spark, data_dir).where(F.col("mission_date").isNotNull()).withColumn(
+    missions = filter_dated(enriched_missions(spark, data_dir)).withColumn(
         "mission_year", year_of("mission_date"))
     tons = {"he_tons": HE, "incendiary_tons": INC, "total_tons": TOTAL}
     per_id = grouped_tonnage(missions, [*DIMENSIONS, "mission_id"], tons).withColumn(
@@ -61,7 +62,7 @@ def _with_subtotals(df: DataFrame, values: list[str]) -> DataFrame:
 def record_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of calendar months without records between two months with some, for every country
     and theater, and the tonnage just before and after each."""
-    missions = enriched_missions(spark, data_dir, names=False).where(F.col("mission_date").isNotNull())
+    missions = filter_dated(enriched_missions(spark, data_dir, names=False))
     months = grouped_tonnage(missions, ["country", "theater", month_number("mission_date").alias("month")],
                              {"tons_before": TOTAL}, count_as=None)
     order = Window.partitionBy("country", "theater").orderBy("month")
@@ -104,7 +105,7 @@ def incendiary_pivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def primary_target_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every attacking country, the runs of successive months in which the same target
     received most of its tonnage. Months without records do not end a run."""
-    missions = enriched_missions(spark, data_dir).where(F.col("mission_date").isNotNull())
+    missions = filter_dated(enriched_missions(spark, data_dir))
     sums = grouped_tonnage(missions, ["country", month_number("mission_date").alias("month"), "target_country"],
                            {"tons": TOTAL}, count_as=None)
     # Equal tonnage goes to the smaller name, a missing name last.
@@ -135,7 +136,7 @@ def tonnage_escalation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     with the least squared error is the onset. A country's first and last month may be incomplete
     and are left out, as are months without tonnage.
     """
-    missions = enriched_missions(spark, data_dir, names=False).where(F.col("mission_date").isNotNull())
+    missions = filter_dated(enriched_missions(spark, data_dir, names=False))
     months = grouped_tonnage(missions, ["country", month_number("mission_date").alias("month")], {"tons": TOTAL}, count_as=None)
     whole = Window.partitionBy("country")
     inner = months.withColumns({"_first": F.min("month").over(whole), "_last": F.max("month").over(whole)}).where(
