@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortiekit.operators.joins import broadcast_if_small
+from sortiekit.session import cut_lineage
 
 # --- weight-anomaly verdicts ------------------------------------------------------
 
@@ -79,39 +80,50 @@ class BackoffModel:
         return cur.drop(*[f"_p{i}" for i in range(len(self.levels))])
 
 
-def mode_table(train: DataFrame, keys: Sequence[str], label: str, min_support: int) -> DataFrame:
+def mode_table(train: DataFrame, keys: Sequence[str], label: str, min_support: int, rows: str | None = None) -> DataFrame:
     """Per key, the most frequent label (ties to the smaller label), for keys seen
     at least ``min_support`` times. Counting is a partial aggregation; the
-    window only ranks the few labels of one key."""
-    counts = train.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
+    window only ranks the few labels of one key. If given, the column ``rows`` says how
+    many rows each row stands for."""
+    counts = train.groupBy(*keys, label).agg(_row_count(rows).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(label))
     ranked = counts.withColumns({"_r": F.row_number().over(w), "_support": F.sum("_n").over(Window.partitionBy(*keys))})
     return ranked.where((F.col("_r") == 1) & (F.col("_support") >= min_support)) \
         .select(*keys, F.col(label).alias("_mode"))
 
 
-def fit_backoff(train: DataFrame, chain: Sequence[Sequence[str]], label: str, min_support: int = 5) -> BackoffModel:
-    levels = [(list(keys), mode_table(train, keys, label, min_support)) for keys in chain]
-    fallback = train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()[label]
+def _row_count(rows: str | None) -> Column:
+    return F.count(F.lit(1)) if rows is None else F.sum(rows)
+
+
+def fit_backoff(train: DataFrame, chain: Sequence[Sequence[str]], label: str, min_support: int = 5,
+                rows: str | None = None) -> BackoffModel:
+    levels = [(list(keys), mode_table(train, keys, label, min_support, rows)) for keys in chain]
+    fallback = train.groupBy(label).agg(_row_count(rows).alias("_n")).orderBy(F.col("_n").desc(), F.col(label)).first()[label]
     return BackoffModel(levels, fallback)
 
 
-def accuracy(df: DataFrame, label: str, pred: str) -> float:
-    row = df.agg(F.avg(F.when(F.col(label) == F.col(pred), 1.0).otherwise(0.0)).alias("a")).first()
+def accuracy(df: DataFrame, label: str, pred: str, rows: str | None = None) -> float:
+    right = F.when(F.col(label) == F.col(pred), F.lit(1) if rows is None else F.col(rows)).otherwise(0)
+    row = df.agg((F.sum(right) / _row_count(rows)).alias("a")).first()
     return float(row["a"] or 0.0)
 
 
-def select_backoff(train: DataFrame, validation: DataFrame, chains: Sequence[Sequence[Sequence[str]]],
+def select_backoff(examples: DataFrame, validation: str, chains: Sequence[Sequence[Sequence[str]]],
                    label: str, min_support: int = 5) -> BackoffModel:
-    """Fit each candidate chain on ``train`` and keep the one most accurate on
-    ``validation``; then refit it on both."""
+    """Fit each candidate chain on the examples whose column ``validation`` is false and
+    keep the one most accurate on the others; then refit it on both.
+
+    Each chain reads the examples once, to count them by its keys and the label."""
     best, best_acc = None, -1.0
     for chain in chains:
-        model = fit_backoff(train, chain, label, min_support)
-        acc = accuracy(model.predict(validation, "_pred"), label, "_pred")
+        keys = list(dict.fromkeys(k for level in chain for k in level))
+        counts = cut_lineage(examples.groupBy(validation, *keys, label).agg(F.count(F.lit(1)).alias("_rows")))
+        model = fit_backoff(counts.where(~F.col(validation)), chain, label, min_support, "_rows")
+        acc = accuracy(model.predict(counts.where(validation), "_pred"), label, "_pred", "_rows")
         if acc > best_acc:
-            best, best_acc = chain, acc
-    return fit_backoff(train.unionByName(validation), best, label, min_support)
+            best, best_acc = (counts, chain), acc
+    return fit_backoff(*best, label, min_support, "_rows")
 
 
 # --- tonnage regression -------------------------------------------------------------
