@@ -8,22 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, newest_first_by: str) -> DataFrame:
+def dealt_out(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The rows dealt out by ``key`` and ``time_col``, for aggregates that sort whole rows.
+
+    A task then sorts one shuffle partition instead of its whole part of the input files. The
+    versions of a hot key go to different tasks.
+    """
+    return df.repartition(key, time_col)
+
+
+def latest_per_key(df: DataFrame, key: str, newest_first_by: str, rows: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``newest_first_by`` value;
     among rows sharing it, the first when ordered by every column in table order
     ascending with nulls first.
 
     Expressed as one ``min`` over a struct whose first field is the negated
-    timestamp, so it is an ordinary hash aggregate: partial per task before the
-    shuffle, which keeps a hot key from landing whole in one task.
+    timestamp: partial per task before the shuffle by key, which keeps a hot key
+    from landing whole in one task. If given, ``rows`` names a column that counts
+    all rows of the key.
     """
     cols = df.columns
     order_key = F.struct(
         (-F.unix_micros(F.col(newest_first_by))).alias("_newest"),
         *[F.col(c) for c in cols],
     )
-    best = df.groupBy(key).agg(F.min(order_key).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    best = dealt_out(df, key, newest_first_by).groupBy(key).agg(
+        F.min(order_key).alias("_best"), F.count(F.lit(1)).alias("_rows"))
+    found = [F.col(f"_best.{c}").alias(c) for c in cols]
+    return best.select(*found) if rows is None else best.select(*found, F.col("_rows").alias(rows))
 
 
 def repeated_keys(df: DataFrame, key: str, time_col: str) -> DataFrame:
