@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortiekit.operators.cleaning import CLEAN_COLUMNS, clean_missions, drop_reason
+from sortiekit.operators.dedup import dealt_out, latest_per_key
 from sortiekit.operators.joins import broadcast_if_small
 from sortiekit.plans.exports import MAX_BROADCAST_IDS, clean_export_rows
 from sortiekit.plans.missions import clean_missions_sql, cleaning_rules
@@ -28,7 +29,8 @@ def serving_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = cleaning_rules(spark, data_dir)
     raw = read_mission_records(spark, data_dir)
-    first = raw.groupBy("mission_id", "entered_at").agg(F.min(F.struct(*raw.columns)).alias("r"))
+    first = dealt_out(raw, "mission_id", "entered_at").groupBy("mission_id", "entered_at").agg(
+        F.min(F.struct(*raw.columns)).alias("r"))
     keyed = cut_lineage(first.select("r.*"))
     state = F.struct(*VALUES).alias("state")
     kept = clean_missions(keyed, rules).select("mission_id", "entered_at", state)
@@ -61,8 +63,7 @@ def mission_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     Of every mission id the latest keyed row counts. Ids whose rows agree in everything else
     are one sheet; ``merged_ids`` lists them and ``source_rows`` counts all their raw rows."""
     raw = read_mission_records(spark, data_dir)
-    newest = F.struct((-F.unix_micros("entered_at")).alias("_newest"), F.struct(*raw.columns).alias("r"))
-    latest = raw.groupBy("mission_id").agg(F.min(newest).alias("m"), F.count(F.lit(1)).alias("_rows")).select("m.r.*", "_rows")
+    latest = latest_per_key(raw, "mission_id", "entered_at", rows="_rows")
     sheets = latest.groupBy(*(c for c in raw.columns if c != "mission_id")).agg(
         F.min("mission_id").alias("mission_id"), F.array_sort(F.collect_list("mission_id")).alias("merged_ids"),
         F.sum("_rows").alias("source_rows"))
