@@ -92,20 +92,20 @@ TARGET_CHAINS = (
 
 
 def _target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that tell a target, cleaned once for all steps that read them, and whether
-    a row helps to choose between the chains."""
-    rows = enriched_missions(spark, data_dir).withColumns({
+    return enriched_missions(spark, data_dir).withColumns({
         "lat_band": F.floor(F.col("target_latitude") / 5),
         "lon_band": F.floor(F.col("target_longitude") / 5),
-        "_validation": F.rand(17) >= 0.85,
     })
-    keys = dict.fromkeys(k for chain in TARGET_CHAINS for level in chain for k in level)
-    return cut_lineage(rows.select("mission_id", "target_country", *keys, "_validation"))
 
 
 def _target_model(rows: DataFrame):
     known = rows.where(F.col("target_country").isNotNull() & ~_held_out())
-    return select_backoff(known, "_validation", TARGET_CHAINS, "target_country")
+    keys = dict.fromkeys(k for chain in TARGET_CHAINS for level in chain for k in level)
+    train, validation = (part.select("target_country", *keys) for part in known.randomSplit([0.85, 0.15], seed=17))
+    # Written once, as every chain reads them.
+    examples = cut_lineage(train.withColumn("_validation", F.lit(False)).unionByName(
+        validation.withColumn("_validation", F.lit(True))))
+    return select_backoff(examples, "_validation", TARGET_CHAINS, "target_country")
 
 
 def missing_target_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
