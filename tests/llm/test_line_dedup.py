@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from sortiekit.llm.line_dedup import deduplicate_lines
+from sortiekit.llm.long_lines import within
 
 
 def distance(a, b):
@@ -100,5 +102,41 @@ def test_recall_at_the_edit_limit(spark, chars):
     assert all(i >= 1000 for i in ids) and len(ids) >= 225
 
 
+@pytest.mark.parametrize("chars", [60, 130, 500, 2500])
+def test_no_near_line_is_missed(spark, chars):
+    """Invented lines at the edit limit, changed every ten characters, and others just beyond it."""
+    rng = random.Random(chars)
+    rows, beyond = [], set()
+    for k in range(60):
+        line = [rng.choice("aeinorst lmé😀") for _ in range(chars)]
+        changed = line.copy()
+        places = [*range(9, chars, 10)][:chars // 10]
+        for at in reversed(places):
+            changed[at:at + 1] = rng.choice([["X"], ["X"], [line[at], "X"]])
+        if k % 4 == 0:
+            changed[0:1] = ["X"]
+            beyond.add(k + 1000)
+        rows += [(k, "".join(line)), (1000 + k, "".join(changed))]
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).where("n_removed > 0")
+    assert {r.doc_id for r in found.collect()} == {1000 + k for k in range(60)} - beyond
+
+
+def test_distance_of_long_lines():
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(300):
+        a = [rng.randrange(4) for _ in range(rng.randint(1, 40))]
+        b = a.copy()
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.choice([0, 1])] = rng.choice([[], [rng.randrange(4)]])
+        a, b = sorted([a, b], key=len)
+        edits = rng.randint(len(b) - len(a), len(b) - len(a) + 6)
+        if a:
+            pairs.append((np.array(a, np.uint32), np.array(b, np.uint32), edits))
+    a, b, edits = zip(*pairs)
+    assert within(a, b, np.array(edits)).tolist() == [distance(x, y) <= e for x, y, e in pairs]
+
+
 def test_no_rows(spark):
     assert deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
