@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sortiekit.llm.line_dedup import deduplicate_lines
-from sortiekit.llm.long_lines import within
+from sortiekit.llm.long_lines import sharing_segment, within
 
 
 def distance(a, b):
@@ -121,6 +121,18 @@ def test_no_near_line_is_missed(spark, chars):
     assert {r.doc_id for r in found.collect()} == {1000 + k for k in range(60)} - beyond
 
 
+def test_unlike_lines_are_not_compared():
+    """Of 2,000 invented lines of one length, only those near each other meet."""
+    rng = np.random.default_rng(5)
+    lines = rng.integers(97, 123, (2000, 200)).astype(np.uint32)
+    lines[1000:1010] = lines[:10]
+    lines[1000:1010, 9::10] = 32
+    every = np.arange(2000)
+    pairs = {(int(a), int(b)) for x, y in sharing_segment(lines.ravel(), np.arange(2001) * 200, every, every)
+             for a, b in zip(x, y) if a < b}
+    assert {(k, 1000 + k) for k in range(10)} <= pairs and len(pairs) < 100
+
+
 def test_distance_of_long_lines():
     rng = random.Random(3)
     pairs = []
