@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from sortiekit.llm.bytetext import ALPHANUMERIC, find_words, text_blocks
 from sortiekit.llm.language_id import fit_language_model, identify_language
-from sortiekit.llm.toxicity import fit_toxicity_model, score_toxicity
+from sortiekit.llm.toxicity import _start, fit_toxicity_model, score_toxicity, word_ids
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ein", "der"], "cc": ["été", "eau", "oux", "ille"]}
 
@@ -48,3 +51,20 @@ def test_nothing_to_learn_from(spark):
     assert identify_language(df, languages).first().lang_pred == "und"
     model = fit_toxicity_model(none, none.selectExpr("id", "int(label) as label"), languages)
     assert 0 <= score_toxicity(df, model).first().score <= 1
+
+
+def test_all_labelled_texts_count(spark):
+    """A made-up toxic word in few of many labelled texts is learnt, whichever texts hold it."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices(SYLLABLES["aa"], k=rng.randint(2, 3)))
+    rows = [(k, " ".join([word() for _ in range(8)] + ["vile" if k % 2 else "mild"] + ["rarest"] * (k % 1500 == 1)), k % 2)
+            for k in range(9000)]
+    df = spark.createDataFrame(rows, "id long, text string, label int").repartition(4)
+    none = spark.createDataFrame([], "id long, text string, label string")
+    seen = _start(df.select("text", "label"), 0.5, fit_language_model(none, none)).embedding
+    words = find_words(next(text_blocks(pa.array(["rarest"]))), ALPHANUMERIC)
+    # Six toxic texts of 4,500 and no other hold the word.
+    assert seen[word_ids(words)[0, 0], 0] == pytest.approx(np.log(7) / 3, abs=1e-5)
+    model = fit_toxicity_model(df, df, fit_language_model(none, none))
+    docs = spark.createDataFrame([(1, "kato mire vile"), (2, "kato mire mild")], "doc_id long, text string")
+    assert {r.doc_id: r.toxic for r in score_toxicity(docs, model).collect()} == {1: True, 2: False}
