@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sortiekit.llm import toxicity
 from sortiekit.llm.bytetext import ALPHANUMERIC, find_words, text_blocks
 from sortiekit.llm.language_id import fit_language_model, identify_language
+from sortiekit.llm.storage import stored
 from sortiekit.llm.toxicity import _start, fit_toxicity_model, score_toxicity, word_ids
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ein", "der"], "cc": ["été", "eau", "oux", "ille"]}
@@ -68,3 +70,15 @@ def test_all_labelled_texts_count(spark):
     model = fit_toxicity_model(df, df, fit_language_model(none, none))
     docs = spark.createDataFrame([(1, "kato mire vile"), (2, "kato mire mild")], "doc_id long, text string")
     assert {r.doc_id: r.toxic for r in score_toxicity(docs, model).collect()} == {1: True, 2: False}
+
+
+def test_labels_meet_texts_once(spark, monkeypatch):
+    """Training reads joined texts from storage, where every labelled text stands once."""
+    kept = []
+    monkeypatch.setattr(toxicity, "stored", lambda df, purpose: kept.append(stored(df, purpose)) or kept[-1])
+    texts = spark.createDataFrame([(k, f"kato {k}") for k in range(40)] + [(40, None)], "id int, text string")
+    labels = spark.createDataFrame([(k, k % 4) for k in range(0, 50, 2)] + [(1 << 40, 1)], "id long, label int")
+    none = spark.createDataFrame([], "id long, text string, label string")
+    fit_toxicity_model(texts, labels.selectExpr("id", "if(label = 2, 1, label) as label"), fit_language_model(none, none))
+    assert [sorted((r.text, r.label) for r in df.collect()) for df in kept] == [
+        sorted((f"kato {k}", int(k % 4 == 2)) for k in range(0, 40, 2))]
