@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from sortiekit.llm import line_dedup
 from sortiekit.llm.line_dedup import deduplicate_lines
 from sortiekit.llm.long_lines import sharing_segment, within
 
@@ -152,3 +153,16 @@ def test_distance_of_long_lines():
 
 def test_no_rows(spark):
     assert deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_short_lines_look_up_segments(spark, monkeypatch, capsys):
+    """Lines too long to have keys go before the texts of lines that meet are gathered."""
+    taken = []
+    gather = line_dedup._distinct_texts
+    monkeypatch.setattr(line_dedup, "_distinct_texts", lambda lines: taken.append(lines) or gather(lines))
+    docs = spark.createDataFrame([(1, "the same short line of text"), (2, "the same short line of test"), (3, "long " * 30)],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in deduplicate_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+    long, short = taken
+    short.explain()
+    assert f"<= {line_dedup.LONGEST_KEYED})" in capsys.readouterr().out
