@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sortiekit.llm import queries
+from sortiekit.llm import queries, token_alignment
 from sortiekit.llm.token_alignment import align_tokens, group_texts, link_agreement, linked_pairs, overlap_groups
 from sortiekit.llm.tokens import default_tokenizer
 
@@ -98,3 +99,14 @@ def test_groups_of_long_overlaps():
 
 def test_no_rows(spark):
     assert queries.alignment_digests(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_unused_memory_is_given_back(monkeypatch):
+    """A worker does not keep the memory of a batch after the step is done with it."""
+    given = []
+    pool = type("Pool", (), {"release_unused": lambda self: given.append(1)})()
+    monkeypatch.setattr(token_alignment.pa, "default_memory_pool", lambda: pool)
+    tokens = pa.array([b"\1\0\0\0"] * 2, pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1]), *[tokens] * 4], ["row", "a", "b", "a_sizes", "b_sizes"])
+    assert sum(part.num_rows for part in token_alignment._parts(iter([batch] * 3))) == 6
+    assert len(given) == 3
